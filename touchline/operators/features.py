@@ -26,13 +26,16 @@ KEY_COLUMNS = ("match_id", "Date", "Season", "HomeTeam", "AwayTeam", "FTR", "lab
 def numeric_feature_names(columns: Sequence[str], windows: Sequence[int] = DEFAULT_WINDOWS,
                           books: Mapping[str, tuple[str, str, str]] = FEATURE_BOOKS) -> list[str]:
     """Scaled numeric features in model order: form window-major (home side,
-    then away side within each window), then the odds features of the books
-    present in ``columns``."""
+    then away side within each window), then the odds features present in
+    the feature table's ``columns``."""
     names = []
     for w in windows:
         for side in SIDES:
             names += form_column_names(side, [w])
-    return names + odds_feature_names(columns, books)
+    present = set(columns)
+    odds = [f"{name}_{kind}_{x}" for name in books for kind in ("imp", "odds")
+            for x in ("H", "D", "A")]
+    return names + [c for c in odds if c in present]
 
 
 def with_season_and_label(clean: DataFrame) -> DataFrame:
