@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from touchline.plans import cleaning, feed, market
+from touchline.plans import cleaning, feed, form, market
 from touchline.plans.sql import statement
 
 TABLES = ("match_results", "upcoming_matches", "price_quotes", "bookmakers")
@@ -20,6 +20,8 @@ CASES = [
     (feed.orphan_quotes, "orphaned_quotes"),
     (feed.bookmaker_margin_summary, "bookmaker_overround"),
     (cleaning.encode_label, "result_labels"),
+    (cleaning.parse_dates, "day_first_dates"),
+    (form.home_form, "home_team_form"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
