@@ -22,6 +22,10 @@ CASES = [
     (cleaning.encode_label, "result_labels"),
     (cleaning.parse_dates, "day_first_dates"),
     (form.home_form, "home_team_form"),
+    (form.away_form, "away_team_form"),
+    (feed.opening_odds, "opening_prices"),
+    (feed.closing_odds_job, "closing_prices"),
+    (feed.in_play_quotes, "in_play_counts"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),

@@ -2,9 +2,9 @@
 WITH q AS (SELECT DISTINCT * FROM price_quotes),
 u AS (
   SELECT match_id, book_id, quoted_at,
-         arg_max(price, quote_id) FILTER (WHERE upper(trim(selection)) = 'H') AS ph,
-         arg_max(price, quote_id) FILTER (WHERE upper(trim(selection)) = 'D') AS pd,
-         arg_max(price, quote_id) FILTER (WHERE upper(trim(selection)) = 'A') AS pa
+         arg_max_null(price, quote_id) FILTER (WHERE upper(trim(selection)) = 'H') AS ph,
+         arg_max_null(price, quote_id) FILTER (WHERE upper(trim(selection)) = 'D') AS pd,
+         arg_max_null(price, quote_id) FILTER (WHERE upper(trim(selection)) = 'A') AS pa
   FROM q WHERE market = '1X2' GROUP BY ALL),
 c AS (SELECT book_id, 1 / ph + 1 / pd + 1 / pa - 1 AS overround
       FROM u WHERE ph > 1 AND pd > 1 AND pa > 1)
