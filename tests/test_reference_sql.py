@@ -26,6 +26,8 @@ CASES = [
     (feed.opening_odds, "opening_prices"),
     (feed.closing_odds_job, "closing_prices"),
     (feed.in_play_quotes, "in_play_counts"),
+    (feed.market_consensus_prices, "consensus_prices"),
+    (feed.feed_implied_probabilities, "update_probabilities"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
