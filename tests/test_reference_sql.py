@@ -28,6 +28,8 @@ CASES = [
     (feed.in_play_quotes, "in_play_counts"),
     (feed.market_consensus_prices, "consensus_prices"),
     (feed.feed_implied_probabilities, "update_probabilities"),
+    (cleaning.distinct_seasons, "season_counts"),
+    (market.market_metrics_by_season, "market_metrics_per_season"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
