@@ -6,8 +6,8 @@ the map side (``min_by``/``max_by``, counts, sketches), so a dominant
 bookmaker's share of rows is shrunk before any shuffle.  Joins to match
 kick-off times are equi-joins on ``match_id``; the kick-off table grows with
 the data and is left to the planner and adaptive execution rather than being
-broadcast unconditionally.  The bookmakers list is a fixed reference table of
-a few dozen rows and is broadcast.
+broadcast unconditionally.  The bookmakers list is a small reference table; it
+is broadcast after a bounded row count confirms it is small.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from touchline.functions.dates import kickoff_timestamp, season_label
 from touchline.functions.odds import clean_price, implied_probabilities, overround
 from touchline.functions.outcomes import OUTCOMES
 from touchline.functions.text import normalize_selection, strip_outer_whitespace
+from touchline.operators.joins import broadcast_if_small
 
 ONE_X_TWO = "1X2"
 
@@ -126,7 +127,7 @@ def margin_summary(updates: DataFrame, bookmakers: DataFrame) -> DataFrame:
                .groupBy("book_id")
                .agg(F.count(F.lit(1)).alias("n_updates"), F.avg("o").alias("mean_overround"),
                     F.max("o").alias("max_overround")))
-    return (F.broadcast(bookmakers.select("book_id", "code", "kind"))
+    return (broadcast_if_small(bookmakers.select("book_id", "code", "kind"))
             .join(margins, "book_id", "left")
             .select("book_id", "code", "kind",
                     F.coalesce("n_updates", F.lit(0)).cast("long").alias("n_updates"),
@@ -140,7 +141,7 @@ def in_play_counts(quotes: DataFrame, kickoffs: DataFrame, bookmakers: DataFrame
     counts = timed.groupBy("book_id").agg(
         F.count(F.when(F.col("quoted_at") < F.col("kickoff"), 1)).alias("n_pre"),
         F.count(F.when(F.col("quoted_at") >= F.col("kickoff"), 1)).alias("n_in_play"))
-    return (F.broadcast(bookmakers.select("book_id", "code"))
+    return (broadcast_if_small(bookmakers.select("book_id", "code"))
             .join(counts, "book_id", "left")
             .select("book_id", "code",
                     F.coalesce("n_pre", F.lit(0)).cast("long").alias("n_pre"),

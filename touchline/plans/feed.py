@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import feed as ops
+from touchline.operators.joins import broadcast_if_small
 from touchline.plans.common import bookmakers, current_matches, fixtures, quotes
 from touchline.session import run_folder
 from touchline.sources.tables import FIXTURES, RESULTS, read_table
@@ -38,7 +39,7 @@ def closing_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each book's last pre-kick-off home, draw and away prices per match,
     with the book's code."""
     closing = ops.closing_prices(_pre_kickoff_1x2(spark, tables_dir))
-    books = F.broadcast(bookmakers(spark, tables_dir).select("book_id", "code"))
+    books = broadcast_if_small(bookmakers(spark, tables_dir).select("book_id", "code"))
     return closing.join(books, "book_id", "left").select(
         "match_id", "book_id", "code", "close_H", "close_D", "close_A")
 
