@@ -30,6 +30,7 @@ CASES = [
     (feed.feed_implied_probabilities, "update_probabilities"),
     (cleaning.distinct_seasons, "season_counts"),
     (market.market_metrics_by_season, "market_metrics_per_season"),
+    (market.value_flag_returns, "value_bet_returns"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),

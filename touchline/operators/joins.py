@@ -17,5 +17,5 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     so a table that has grown past the limit falls back to a shuffle join
     rather than exhausting executor memory.
     """
-    n = df.limit(max_rows + 1).select(F.count(F.lit(1))).scalar()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

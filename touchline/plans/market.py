@@ -103,21 +103,22 @@ def market_metrics_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_flag_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profit and return of backing every flagged outcome at the BW price,
-    per outcome type."""
+    per outcome type.  One pass: each match yields its three outcome bets,
+    which are filtered to the flagged ones and summed per outcome with
+    map-side partial aggregation."""
     df = market_matches(spark, tables_dir, extra=VALUE_BOOK).where(F.col("label").isNotNull())
-    rows = None
-    for p, price, x in zip(PROBS, VALUE_BOOK, OUTCOMES):
-        flagged = ev_of(p, price) > 0.0
-        won = F.col("FTR") == F.lit(x)
-        part = df.where(flagged).select(
-            F.lit(x).alias("outcome"), won.alias("won"),
-            F.when(won, F.col(price) - 1.0).otherwise(F.lit(-1.0)).alias("ret"))
-        rows = part if rows is None else rows.unionByName(part)
-    sums = rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_flags"),
-                                       F.count(F.when(F.col("won"), 1)).alias("n_won"),
-                                       F.sum("ret").alias("profit"))
-    spark_ = df.sparkSession
-    outcomes = spark_.createDataFrame([(x,) for x in OUTCOMES], "outcome string")
+    bets = F.array(*[
+        F.struct(F.lit(x).alias("outcome"),
+                 F.coalesce(ev_of(p, price) > 0.0, F.lit(False)).alias("flagged"),
+                 (F.col("FTR") == F.lit(x)).alias("won"),
+                 F.when(F.col("FTR") == F.lit(x), F.col(price) - 1.0)
+                 .otherwise(F.lit(-1.0)).alias("ret"))
+        for p, price, x in zip(PROBS, VALUE_BOOK, OUTCOMES)])
+    flagged = df.select(F.explode(bets).alias("b")).select("b.*").where(F.col("flagged"))
+    sums = flagged.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_flags"),
+                                          F.count(F.when(F.col("won"), 1)).alias("n_won"),
+                                          F.sum("ret").alias("profit"))
+    outcomes = df.sparkSession.createDataFrame([(x,) for x in OUTCOMES], "outcome string")
     return (outcomes.join(F.broadcast(sums), "outcome", "left")
             .select("outcome", F.coalesce("n_flags", F.lit(0)).cast("long").alias("n_flags"),
                     F.coalesce("n_won", F.lit(0)).cast("long").alias("n_won"),
