@@ -39,8 +39,14 @@ def quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicated_quotes(read_table(spark, tables_dir, QUOTES))
 
 
-def fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_fixtures(read_table(spark, tables_dir, FIXTURES))
+def fixtures(spark: SparkSession, tables_dir: str,
+             columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest version of each fixture, reading only ``columns`` when given."""
+    raw = read_table(spark, tables_dir, FIXTURES)
+    if columns is not None:
+        raw = raw.select("match_id", "published_at",
+                         *[c for c in columns if c not in ("match_id", "published_at")])
+    return latest_fixtures(raw)
 
 
 def bookmakers(spark: SparkSession, tables_dir: str) -> DataFrame:

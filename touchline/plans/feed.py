@@ -16,7 +16,7 @@ from touchline.sources.tables import FIXTURES, RESULTS, read_table
 
 def _kickoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.kickoff_times(current_matches(spark, tables_dir, ["Date", "Time"]),
-                             fixtures(spark, tables_dir))
+                             fixtures(spark, tables_dir, ["Date", "Time"]))
 
 
 def _pre_kickoff_1x2(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,11 +82,13 @@ def clean_results(current: DataFrame) -> DataFrame:
 def latest_fixtures(raw: DataFrame) -> DataFrame:
     """Per fixture, the latest published version, with the date parsed and
     team names trimmed; every other column as given."""
-    latest = latest_per_key(raw, "match_id", "published_at")
-    return (latest
-            .withColumn("Date", parse_day_first_date("Date"))
-            .withColumn("HomeTeam", strip_outer_whitespace("HomeTeam"))
-            .withColumn("AwayTeam", strip_outer_whitespace("AwayTeam")))
+    out = latest_per_key(raw, "match_id", "published_at")
+    if "Date" in out.columns:
+        out = out.withColumn("Date", parse_day_first_date("Date"))
+    for team in ("HomeTeam", "AwayTeam"):
+        if team in out.columns:
+            out = out.withColumn(team, strip_outer_whitespace(team))
+    return out
 
 
 def deduplicated_quotes(raw: DataFrame) -> DataFrame:
@@ -94,6 +96,8 @@ def deduplicated_quotes(raw: DataFrame) -> DataFrame:
 
     Re-sends repeat every column, so a plain DISTINCT keeps one row per
     quote_id.  It is a hash aggregate with partial aggregation on the map
-    side, so a dominant bookmaker's rows are reduced before the shuffle.
+    side, so a dominant bookmaker's rows are reduced before the shuffle, and
+    since every column is a grouping key, later filters (such as the market)
+    are pushed below it into the Parquet scan.
     """
     return raw.distinct()
