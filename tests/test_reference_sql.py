@@ -31,6 +31,9 @@ CASES = [
     (cleaning.distinct_seasons, "season_counts"),
     (market.market_metrics_by_season, "market_metrics_per_season"),
     (market.value_flag_returns, "value_bet_returns"),
+    (cleaning.safe_ratio, "shot_accuracy"),
+    (cleaning.label_indicators, "result_indicators"),
+    (cleaning.results_quarantine, "untrainable_results"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
