@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from touchline.plans import cleaning, feed, form, market
+from touchline.plans import cleaning, feed, form, market, splits
 from touchline.plans.sql import statement
 
 TABLES = ("match_results", "upcoming_matches", "price_quotes", "bookmakers")
@@ -34,6 +34,10 @@ CASES = [
     (cleaning.safe_ratio, "shot_accuracy"),
     (cleaning.label_indicators, "result_indicators"),
     (cleaning.results_quarantine, "untrainable_results"),
+    (splits.chronological_position, "dated_positions"),
+    (splits.expanding_folds, "expanding_test_folds"),
+    (splits.calibration_folds, "stratified_calibration_folds"),
+    (splits.season_holdout, "latest_season_holdout"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
