@@ -38,6 +38,13 @@ CASES = [
     (splits.expanding_folds, "expanding_test_folds"),
     (splits.calibration_folds, "stratified_calibration_folds"),
     (splits.season_holdout, "latest_season_holdout"),
+    (market.implied_probabilities, "bw_implied_probabilities"),
+    (market.expected_value, "market_expected_values"),
+    (market.value_flags, "market_value_flags"),
+    (market.predicted_class, "market_predicted_class"),
+    (cleaning.clean_odds, "zero_prices_as_missing"),
+    (cleaning.standardize_teams, "trimmed_team_names"),
+    (cleaning.season_label, "season_labels"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
