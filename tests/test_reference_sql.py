@@ -45,6 +45,11 @@ CASES = [
     (cleaning.clean_odds, "zero_prices_as_missing"),
     (cleaning.standardize_teams, "trimmed_team_names"),
     (cleaning.season_label, "season_labels"),
+    (feed.odds_movement, "probability_moves"),
+    (splits.latest_seasons, "two_latest_seasons"),
+    (cleaning.encode_result_strength, "result_strengths"),
+    (cleaning.time_as_string, "kickoff_texts"),
+    (form.match_form_job, "venue_form_pairs"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
