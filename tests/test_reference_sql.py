@@ -50,6 +50,8 @@ CASES = [
     (cleaning.encode_result_strength, "result_strengths"),
     (cleaning.time_as_string, "kickoff_texts"),
     (form.match_form_job, "venue_form_pairs"),
+    (cleaning.upcoming_latest, "latest_fixture_versions"),
+    (cleaning.select_match_columns, "forecast_columns"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
