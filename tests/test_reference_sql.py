@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from touchline.plans import cleaning, feed, form, market, splits
 from touchline.plans.sql import statement
@@ -52,6 +53,11 @@ CASES = [
     (form.match_form_job, "venue_form_pairs"),
     (cleaning.upcoming_latest, "latest_fixture_versions"),
     (cleaning.select_match_columns, "forecast_columns"),
+    (market.cv_summary, "market_cv_summary"),
+    (cleaning.side_perspective, "side_statistics"),
+    (market.odds_features, "bookmaker_odds_features"),
+    (cleaning.home_advantage, "constant_home_advantage"),
+    (splits.tail_holdout, "earliest_season_tail_split"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
@@ -69,6 +75,12 @@ def _duck(tables_dir: str, sql: str):
 
 
 def _norm(value):
+    if isinstance(value, Row):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
     if hasattr(value, "tzinfo") and value is not None and getattr(value, "tzinfo", None):
