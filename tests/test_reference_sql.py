@@ -13,7 +13,7 @@ from pyspark.sql import Row
 from touchline.plans import cleaning, feed, form, market, splits
 from touchline.plans.sql import statement
 
-TABLES = ("match_results", "upcoming_matches", "price_quotes", "bookmakers")
+TABLES = ("match_results", "upcoming_matches", "price_quotes", "bookmakers", "events")
 
 CASES = [
     (feed.feed_dedupe, "deduplicated_quotes"),
@@ -58,6 +58,7 @@ CASES = [
     (market.odds_features, "bookmaker_odds_features"),
     (cleaning.home_advantage, "constant_home_advantage"),
     (splits.tail_holdout, "earliest_season_tail_split"),
+    (market.value_report, "market_value_report"),
     (market.log_loss, "market_log_loss"),
     (market.brier_score, "market_brier_score"),
     (market.accuracy, "market_accuracy"),
@@ -107,3 +108,13 @@ def test_query_matches_reference_sql(spark, small_tables, odd_tables, query, sql
                 assert a == pytest.approx(b, rel=1e-9, abs=1e-12)
             else:
                 assert a == b
+
+
+def test_lagged_rolling_mean_matches_reference_sql(spark, small_tables):
+    """The sample events have no rows tied on (user_id, ts, event_id), so
+    every output is fixed."""
+    cols, want = _duck(small_tables, statement("user_lagged_means"))
+    got = form.lagged_rolling_mean(spark, small_tables).select(*cols).collect()
+    got = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want), key=_key)
+    assert got == want
