@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.form import STAT_COLUMNS, lagged_rolling_mean as rolling, match_form
+from touchline.operators.form import STAT_COLUMNS, match_form
+from touchline.operators.rolling import lagged_rolling_mean_split
 from touchline.operators.odds import VALUE_BOOK, value_columns
 from touchline.plans.common import current_matches, market_matches
 from touchline.sources.tables import read_table
@@ -14,9 +15,12 @@ FORM_INPUT = ["Date", "HomeTeam", "AwayTeam", *STAT_COLUMNS]
 
 
 def lagged_rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each event with the mean of its user's previous 3 and 10 values."""
+    """Each event with the mean of its user's previous 3 and 10 values.
+
+    Users with very many events are split into weekly buckets so no single
+    task sorts a dominant user's whole history."""
     events = read_table(spark, tables_dir, "events").select("event_id", "user_id", "ts", "value")
-    return rolling(events, "user_id", ["ts", "event_id"], ["value"], [3, 10])
+    return lagged_rolling_mean_split(events, "user_id", ["ts", "event_id"], ["value"], [3, 10])
 
 
 def home_form(spark: SparkSession, tables_dir: str) -> DataFrame:
