@@ -1,4 +1,4 @@
-"""The column contract of the results file."""
+"""The required and optional columns of the results file."""
 
 from __future__ import annotations
 
