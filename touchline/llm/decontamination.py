@@ -5,6 +5,9 @@ template when only its values change.  Windows of template tokens are matched
 by hash join.  A document leaks an item if it holds nearly all of the item's
 windows and if every value that the item repeats was replaced by one value
 throughout: the same person cannot turn into two.
+
+Capitals mark names only in text that has both cases.  So items are looked for
+as written and in lower case, which is how texts all in capitals are read.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ WINDOW_WORDS = 5
 LEAST_COVERED = 0.8
 
 # A number with its separators, a run of capitalised words, or another word.
-TOKEN = (r"\p{N}+(?:[.,:/]\p{N}+)*"
-         r"|\p{Lu}[\p{L}\p{M}'’-]*(?:[ ]\p{Lu}[\p{L}\p{M}'’-]*)*"
-         r"|[\p{L}\p{M}'’]+")
+CAPITALISED = r"\p{Lu}[\p{Lu}\p{M}'’-]*+\p{Ll}[\p{L}\p{M}'’-]*+"
+TOKEN = (r"\p{N}++(?:[.,:/]\p{N}++)*+"
+         rf"|{CAPITALISED}(?: {CAPITALISED})*+"
+         r"|[\p{L}\p{M}'’]++")
 UNITS = (
     "mm cm km kg mg ml kb mb gb kwh mph kmh inch inches foot feet yard yards mile miles metre metres "
     "meter meters kilometre kilometres kilometer kilometers gram grams kilogram kilograms ounce ounces "
@@ -40,8 +44,8 @@ def raw_tokens(text: Column) -> Column:
 def template_token(token: Column) -> Column:
     """The placeholder of a value, or the word in lower case."""
     first = F.substring(token, 1, 1)
-    lowered = F.lower(token)
-    return (F.when(first != F.lower(first), NAME)
+    lowered, lowered_first = F.lower(token), F.lower(first)
+    return (F.when((first != lowered_first) & (token != F.upper(token)), NAME)
             .when(first.rlike(r"^\p{N}"), NUMBER)
             .when(lowered.isin(UNITS), UNIT).otherwise(lowered))
 
@@ -92,6 +96,7 @@ def leaks(rows: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
     windows and match nothing.  Rows without an id cannot be named and are left
     out; rows sharing an id count as one document.  Other columns are ignored.
     """
+    items = in_both_cases(items, item_id_col, item_text_col)
     item_windows = template_windows(items, item_id_col, item_text_col, words, ("_item", "_p", "_hash")).distinct()
     lengths = item_windows.groupBy("_item").agg(F.countDistinct("_p").alias("_n"))
     wanted = broadcast_if_small(item_windows.join(lengths, "_item"))
@@ -112,8 +117,20 @@ def leaks(rows: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
     inconsistent = inconsistent_pairs(best.join(covered.select("_doc", "_item"), ["_doc", "_item"], "left_semi"),
                                       rows, items, id_col, text_col, item_id_col, item_text_col, words)
     return (covered.join(inconsistent, ["_doc", "_item"], "left_anti")
+            .groupBy("_doc", F.col("_item.id").alias("_item"))
+            .agg(F.max(F.struct(F.col("_found") / F.col("_n"), "_n", "_found")).alias("_best"))
             .select(F.col("_doc").alias(id_col), F.col("_item").alias(item_id_col),
-                    F.col("_n").alias("n_windows"), F.col("_found").alias("n_found")))
+                    F.col("_best._n").alias("n_windows"), F.col("_best._found").alias("n_found")))
+
+
+def in_both_cases(items: DataFrame, item_id_col: str, item_text_col: str) -> DataFrame:
+    """Every item as written and in lower case, told apart by its id's ``lowered``."""
+    named = items.where(column(item_id_col).isNotNull())
+    return named.select(
+        F.explode(F.array(F.lit(False), F.lit(True))).alias("_lowered"), column(item_id_col).alias("_id"),
+        column(item_text_col).alias("_text")).select(
+        F.struct(F.col("_id").alias("id"), F.col("_lowered").alias("lowered")).alias(item_id_col),
+        F.when(F.col("_lowered"), F.lower("_text")).otherwise(F.col("_text")).alias(item_text_col))
 
 
 def inconsistent_pairs(matched: DataFrame, rows: DataFrame, items: DataFrame, id_col: str, text_col: str,

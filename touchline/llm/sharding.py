@@ -49,6 +49,16 @@ def text_checksum(text: Column) -> Column:
     return F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8"))
 
 
+def sharded(rows: DataFrame, weights: Sequence[float], id_col: str = "doc_id", text_col: str = "text",
+            shard_col: str = "shard") -> DataFrame:
+    """``rows`` with the shard of each in ``shard_col``; a column of that name is replaced.
+
+    Every row is placed on its own, so nothing moves, and rows that repeat an
+    id share its shard.
+    """
+    return rows.withColumn(shard_col, shard_of(record_key(column(id_col), column(text_col)), weights))
+
+
 def shard_slots(rows: DataFrame, weights: Sequence[float], id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Per row: id, ``size`` (UTF-8 bytes and 8 more), ``text_crc32``,

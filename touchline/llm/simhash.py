@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.tables import column, documents, settled
+from touchline.llm.tables import column, documents, settled, without_ids
 from touchline.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 3
@@ -157,6 +157,23 @@ def near_duplicates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     "component_id"))
 
 
+def without_near_duplicates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+    """``rows`` with one row of each group of near-duplicates, that of the smallest id.
+
+    Only ids are shuffled, but for rows that share an id: of those any one
+    stays.  Rows without an id cannot be told apart and all stay.
+    """
+    groups = near_duplicates(rows, id_col, text_col, **how)
+    kept_once = (groups.groupBy(column(id_col).alias(id_col)).agg(
+        F.count("*").alias("_n"), F.max((column(id_col) == F.col("component_id")).cast("int")).alias("_kept"))
+        .where(column(id_col).isNotNull()))
+    kept_once = settled(kept_once.where("_n > 1 or _kept = 0"))
+    single = without_ids(rows, kept_once, id_col)
+    repeated = rows.join(broadcast_if_small(kept_once.where("_n > 1 and _kept = 1").select(
+        column(id_col).alias("_repeated"))), column(id_col) == F.col("_repeated"), "left_semi")
+    return single.unionByName(repeated.dropDuplicates([id_col]))
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near-copies it belongs to."""
     return near_duplicates(documents(spark, tables_dir))
