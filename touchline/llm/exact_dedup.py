@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import WHITE_SPACE, column, documents
+from touchline.llm.tables import WHITE_SPACE, column, documents, settled
 from touchline.operators.joins import broadcast_if_small
 
 PREFIX_CHARS = 256
@@ -46,13 +46,14 @@ def exact_duplicates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .where("_n > 1").select("_chars", "_prefix", F.lit(True).alias("_shared")))
     shared = broadcast_if_small(shared)
     digest = F.sha2("_text", 256)
-    hashed = (sized.join(shared, ["_chars", "_prefix"], "left")
-              .select("_id", F.coalesce("_shared", F.lit(False)).alias("_shared"),
-                      (digest if hash_all else F.when(F.col("_shared"), digest)).alias("text_sha256")))
+    hashed = settled(sized.join(shared, ["_chars", "_prefix"], "left")
+                     .select("_id", F.coalesce("_shared", F.lit(False)).alias("_shared"),
+                             (digest if hash_all else F.when(F.col("_shared"), digest)).alias("text_sha256")))
 
     groups = (hashed.where("_shared").groupBy(F.col("text_sha256").alias("_digest"))
               .agg(F.min("_id").alias("_keep"), F.count("*").alias("_size"))
               .where("_size > 1"))
+    groups = broadcast_if_small(settled(groups))
     keep = F.when(F.col("_size").isNull(), F.col("_id")).otherwise(F.col("_keep"))
     return (hashed.join(groups, F.col("text_sha256") == F.col("_digest"), "left")
             .select(F.col("_id").alias(id_col), keep.alias("keep_id"),
