@@ -141,7 +141,7 @@ def inconsistent_pairs(matched: DataFrame, rows: DataFrame, items: DataFrame, id
                .distinct())
     item_values = broadcast_if_small(values(items, item_id_col, item_text_col, ("_item", "_p", "_value")))
     suspects = broadcast_if_small(matched.select(F.col("_doc").alias("_suspect")).distinct())
-    reread = rows.join(suspects, column(id_col) == F.col("_suspect"), "left_semi")
+    reread = rows.select(column(id_col).alias(id_col), column(text_col).alias(text_col)).join(suspects, column(id_col) == F.col("_suspect"), "left_semi")
     doc_values = values(reread, id_col, text_col, ("_doc", "_q", "_other"))
     return (aligned.join(item_values, ["_item", "_p"]).join(doc_values, ["_doc", "_q"])
             .groupBy("_doc", "_item", "_value")

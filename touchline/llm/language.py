@@ -30,6 +30,7 @@ CHARS_AT_ONCE = 1 << 20
 IS_LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)])
 # Labelled texts to learn from, at most, per language: those with the lowest id hashes.
 TEXTS_PER_LANGUAGE = 500
+RANK_PARTS = 64
 PENALTY = 1.0
 # A text is ambiguous if its language's share is below this.
 CLEAR_SHARE = 0.6
@@ -99,14 +100,16 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     Executors turn texts into n-gram profiles; only those reach the driver.
     The bits are learned together by ridge regression on +1 and -1.
     """
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
-    picked = (labelled.where(column(lang_col).isNotNull())
-              .select(column(id_col).alias("_id"), column(lang_col).alias("_lang"))
-              .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most_per_language)
-              .select("_id").distinct())
+    known = (labelled.where(column(lang_col).isNotNull())
+             .select(column(id_col).alias("_id"), column(lang_col).alias("_lang"), F.xxhash64(column(id_col)).alias("_hash")))
+    # First within parts of a language, so that a common one never meets in one task.
+    for part in (F.pmod("_hash", F.lit(RANK_PARTS)), F.lit(0)):
+        order = Window.partitionBy("_lang", part).orderBy("_hash", "_id")
+        known = known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most_per_language)
+    picked = known.select(F.col("_id").alias("_picked")).distinct()
     texts = (labelled.where(column(lang_col).isNotNull())
-             .join(F.broadcast(picked), column(id_col) == F.col("_id"), "left_semi")
-             .select(column(lang_col).alias("lang"), column(text_col).alias("text")))
+             .select(column(id_col).alias("_id"), column(lang_col).alias("lang"), column(text_col).alias("text"))
+             .join(F.broadcast(picked), F.col("_id") == F.col("_picked"), "left_semi").select("lang", "text"))
 
     def profiled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from touchline.llm.tables import column, documents, settled, word_count
+from touchline.llm.tables import column, documents, free_name, settled, word_count
 from touchline.operators.joins import broadcast_if_small
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -134,13 +134,14 @@ def mixed_rows(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Only the rows' sizes are read to plan the mix; the texts are never shuffled.
     """
     sized = settled(sized_documents(rows, id_col, text_col, source_col).select("source", "size", "hash"))
-    plan = broadcast_if_small(mixture(sized, **how).select(F.struct("source", "whole", "threshold").alias("_plan")))
+    name, repeat = free_name(rows, "_plan"), free_name(rows, "_repeat")
+    plan = broadcast_if_small(mixture(sized, **how).select(F.struct("source", "whole", "threshold").alias(name)))
     hashed = draw(column(id_col), column(text_col))
-    times = F.col("_plan.whole") + (hashed < F.col("_plan.threshold")).cast("int")
+    times = F.col(f"{name}.whole") + (hashed < F.col(f"{name}.threshold")).cast("int")
     repeated = F.explode(F.sequence(F.lit(1), times))
-    return (rows.join(plan, column(source_col).eqNullSafe(F.col("_plan.source")))
-            .where(times > 0).select(*[column(c) for c in rows.columns], repeated.alias("_mix_repeat"))
-            .drop("_mix_repeat"))
+    return (rows.join(plan, column(source_col).eqNullSafe(F.col(f"{name}.source")))
+            .where(times > 0).select(*[column(c) for c in rows.columns], repeated.alias(repeat))
+            .drop(repeat))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

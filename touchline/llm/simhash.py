@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.tables import column, documents, settled, without_ids
+from touchline.llm.tables import column, documents, free_name, settled, without_ids
 from touchline.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 3
@@ -169,8 +169,9 @@ def without_near_duplicates(rows: DataFrame, id_col: str = "doc_id", text_col: s
         .where(column(id_col).isNotNull()))
     kept_once = settled(kept_once.where("_n > 1 or _kept = 0"))
     single = without_ids(rows, kept_once, id_col)
+    name = free_name(rows, "_repeated")
     repeated = rows.join(broadcast_if_small(kept_once.where("_n > 1 and _kept = 1").select(
-        column(id_col).alias("_repeated"))), column(id_col) == F.col("_repeated"), "left_semi")
+        column(id_col).alias(name))), column(id_col) == F.col(name), "left_semi")
     return single.unionByName(repeated.dropDuplicates([id_col]))
 
 

@@ -27,6 +27,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``rows`` has no such column."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def word_count(text: Column) -> Column:
     """Words between ASCII white space; 0 for a missing text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -44,5 +52,6 @@ def without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
 
     A short list travels to the rows; a long one joins by shuffle.
     """
-    listed = broadcast_if_small(ids.select(column(id_col).alias("_listed")), ID_LIST_LIMIT)
-    return rows.join(listed, column(id_col) == F.col("_listed"), "left_anti")
+    name = free_name(rows, "_listed")
+    listed = broadcast_if_small(ids.select(column(id_col).alias(name)), ID_LIST_LIMIT)
+    return rows.join(listed, column(id_col) == F.col(name), "left_anti")

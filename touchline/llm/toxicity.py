@@ -79,10 +79,10 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     word hashes; only those reach the driver.
     """
     known = labelled.where(column(label_col).isin(0, 1) & column(id_col).isNotNull())
-    picked = (known.select(column(id_col).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(most_labelled).distinct())
-    texts = (known.join(F.broadcast(picked), column(id_col) == F.col("_id"), "left_semi")
-             .select(column(id_col).cast("string").alias("id"), column(text_col).alias("text"),
-                     column(label_col).cast("int").alias("label")))
+    known = known.select(column(id_col).cast("string").alias("id"), column(text_col).alias("text"),
+                         column(label_col).cast("int").alias("label"))
+    picked = known.select(F.col("id").alias("_picked")).orderBy(F.xxhash64("_picked"), "_picked").limit(most_labelled)
+    texts = known.join(F.broadcast(picked.distinct()), F.col("id") == F.col("_picked"), "left_semi")
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
