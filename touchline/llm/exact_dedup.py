@@ -44,7 +44,7 @@ def exact_duplicates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Grouping on the pair is grouping by length and then by prefix, in one shuffle.
     shared = (sized.groupBy("_chars", "_prefix").agg(F.count("*").alias("_n"))
               .where("_n > 1").select("_chars", "_prefix", F.lit(True).alias("_shared")))
-    shared = broadcast_if_small(shared)
+    shared = broadcast_if_small(settled(shared))
     digest = F.sha2("_text", 256)
     hashed = settled(sized.join(shared, ["_chars", "_prefix"], "left")
                      .select("_id", F.coalesce("_shared", F.lit(False)).alias("_shared"),
