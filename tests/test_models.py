@@ -1,18 +1,23 @@
-"""The calibrated ensemble on the small sample tables, with few boosting
-rounds so the tests stay quick.  A low early-stopping threshold exercises the
-path that holds back the latest rows of each booster's own training rows."""
+"""Boosting, encoding and the calibrated ensemble."""
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from touchline.models.ensemble import BoostingSettings, EnsembleSettings, predict
-from touchline.models.ensemble import fit_calibrated_ensemble
+from touchline.models.boosting import BoostingSettings, grow_booster
+from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities, fit_boosted_classifier,
+                                       fit_calibrated_ensemble, predict)
+from touchline.models.prepare import one_hot_arrays
 from touchline.plans.modelling import split_features
 
-QUICK = EnsembleSettings(boosting=BoostingSettings(max_iter=3, min_instances_per_node=2,
-                                                   early_stopping_rows=30))
+# A small part size makes several boosters share the rows.
+QUICK = EnsembleSettings(boosting=BoostingSettings(max_iter=20, min_leaf_weight=4, rows_per_part=60))
 
 
 @pytest.fixture(scope="module")
@@ -20,10 +25,12 @@ def split(spark, small_tables):
     return split_features(spark, small_tables)
 
 
-def test_calibrated_ensemble_gives_probabilities(split):
+def test_calibrated_ensemble_gives_probabilities_before_and_after_saving(split, tmp_path):
     model = fit_calibrated_ensemble(split.train, split.numeric, QUICK)
-    scored = predict(model, split.holdout, keep=("match_id",))
-    rows = scored.collect()
+    rows = predict(model, split.holdout, keep=("match_id",)).orderBy("match_id").collect()
+    model.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert predict(loaded, split.holdout, keep=("match_id",)).orderBy("match_id").collect() == rows
     assert len(rows) == split.holdout.count() > 0
     for r in rows:
         p = (r["p_H"], r["p_D"], r["p_A"])
@@ -36,3 +43,35 @@ def test_holdout_is_the_latest_season(split):
     seasons = {r[0] for r in split.holdout.select("Season").distinct().collect()}
     assert seasons == {latest}
     assert split.train.where(F.col("Season") == latest).count() == 0
+
+
+def test_boosting_learns_what_single_columns_do_not_tell():
+    """Made-up rows whose label is an exclusive or of two columns, or a flag."""
+    draw = np.random.default_rng(1)
+    x = np.hstack([draw.normal(size=(2000, 3)), draw.random((2000, 1)) < 0.1]).astype(float)
+    label = np.where(x[:, 3] == 1, 2, (x[:, 0] > 0) ^ (x[:, 1] > 0)).astype(int)
+    booster = grow_booster(x[:1500], label[:1500], 3, BoostingSettings(max_iter=100, max_depth=3, min_leaf_weight=4))
+    p = booster.probabilities(x[1500:])
+    assert (p.argmax(axis=1) == label[1500:]).mean() > 0.95
+    assert np.allclose(p.sum(axis=1), 1)
+
+
+def test_boosting_without_a_useful_column_gives_class_shares():
+    booster = grow_booster(np.ones((90, 2)), np.repeat([0, 1, 2], 30), 3, BoostingSettings(max_iter=5))
+    assert np.allclose(booster.probabilities(np.zeros((1, 2))), 1 / 3)
+
+
+def test_forecasts_beat_class_frequencies(spark, medium_tables):
+    s = split_features(spark, medium_tables)
+    model = fit_boosted_classifier(s.train, s.numeric)
+    held = boosted_probabilities(model, s.holdout, keep=("label",)).where("label IS NOT NULL").collect()
+    seen = Counter(r[0] for r in s.train.select("label").collect())
+    loss = -sum(math.log(r[1 + r.label]) for r in held) / len(held)
+    assert loss < -sum(math.log(seen[r.label] / sum(seen.values())) for r in held) / len(held)
+
+
+def test_unseen_categories_are_all_zeros(spark):
+    fitted, applied = (spark.createDataFrame([(v,) for v in values], "Team string")
+                       for values in (["b", "a", None], ["a", "b", "z", None]))
+    arrays = {r[0]: r[1] for r in one_hot_arrays(fitted, applied, ["Team"]).collect()}
+    assert arrays == {"a": [1, 0], "b": [0, 1], "z": [0, 0], None: [0, 0]}

@@ -67,7 +67,7 @@ def fit_encoders(train: DataFrame, categories: Sequence[str] = CATEGORY_COLUMNS)
                             handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[c + INDEX_SUFFIX for c in categories],
                             outputCols=[c + ONEHOT_SUFFIX for c in categories],
-                            dropLast=True, handleInvalid="keep")
+                            dropLast=True)
     return Pipeline(stages=[indexer, encoder]).fit(train.select(*categories))
 
 

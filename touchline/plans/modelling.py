@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOMES
-from touchline.models.ensemble import (BoostingSettings, EnsembleSettings, boosted_probabilities,
-                                       fit_boosted_classifier, fit_calibrated_ensemble, predict)
+from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities, fit_boosted_classifier,
+                                       fit_calibrated_ensemble, predict)
 from touchline.models.evaluation import cross_validate
 from touchline.models.prepare import assembled_arrays, one_hot_arrays, ONEHOT_SUFFIX
 from touchline.operators.features import feature_table, fixture_feature_table, numeric_feature_names
@@ -28,13 +28,6 @@ from touchline.sources.columns import check_required_columns
 from touchline.sources.files import write_metrics_json, write_predictions_csv
 from touchline.sources.tables import RESULTS, read_table
 
-# Settings of the calibrated-ensemble jobs.  Spark's boosted trees run one
-# short distributed job per tree level, so the nine boosters of one calibrated
-# fit cost about 0.9 s per boosting round on a single 8-core machine; 100
-# rounds keep a fit near a minute and a half there.  The library default
-# (``EnsembleSettings()``) keeps the full 400 rounds.
-JOB_SETTINGS = EnsembleSettings(boosting=BoostingSettings(max_iter=100))
-
 FEATURE_INPUT = ["Date", "Time", "HomeTeam", "AwayTeam", "FTR", *STAT_COLUMNS, *PRICE_COLUMNS]
 PROBS = ("p_H", "p_D", "p_A")
 
@@ -96,18 +89,18 @@ def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosted_classifier(spark: SparkSession, tables_dir: str,
                        settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
-    """Uncalibrated one-vs-rest boosted-tree probabilities of held-out matches."""
+    """Uncalibrated boosted-tree probabilities of held-out matches."""
     s = split_features(spark, tables_dir)
     model = fit_boosted_classifier(s.train, s.numeric, settings)
     return boosted_probabilities(model, s.holdout)
 
 
-def fit_model(s: SplitFeatures, settings: EnsembleSettings = JOB_SETTINGS) -> PipelineModel:
+def fit_model(s: SplitFeatures, settings: EnsembleSettings = EnsembleSettings()) -> PipelineModel:
     return fit_calibrated_ensemble(s.train, s.numeric, settings)
 
 
 def fit_calibrated_model(spark: SparkSession, tables_dir: str,
-                         settings: EnsembleSettings = JOB_SETTINGS) -> DataFrame:
+                         settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """The calibrated ensemble fitted on training rows, applied to held-out
     matches."""
     s = split_features(spark, tables_dir)
@@ -115,7 +108,7 @@ def fit_calibrated_model(spark: SparkSession, tables_dir: str,
 
 
 def predict_probabilities(spark: SparkSession, tables_dir: str,
-                          settings: EnsembleSettings = JOB_SETTINGS) -> DataFrame:
+                          settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """Every feature row scored by the ensemble fitted on the training rows."""
     s = split_features(spark, tables_dir)
     return predict(fit_model(s, settings), s.table)
@@ -130,7 +123,7 @@ def _cv_json(per_fold: DataFrame, path: str) -> None:
 
 
 def time_series_cv(spark: SparkSession, tables_dir: str, n_folds: int = 5,
-                   settings: EnsembleSettings = JOB_SETTINGS) -> DataFrame:
+                   settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """Per-fold metrics of the ensemble over expanding time folds of the
     training rows; the summary is written as the CV metrics JSON."""
     s = split_features(spark, tables_dir)
@@ -147,7 +140,7 @@ def _holdout_metrics(model: PipelineModel, s: SplitFeatures) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str,
-                       settings: EnsembleSettings = JOB_SETTINGS) -> DataFrame:
+                       settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """Fit on all training rows; log loss, accuracy and Brier score on the
     held-out season, also written as the holdout metrics JSON."""
     s = split_features(spark, tables_dir)
@@ -164,7 +157,7 @@ def fixture_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_save_and_score(spark: SparkSession, tables_dir: str,
-                         settings: EnsembleSettings = JOB_SETTINGS) -> DataFrame:
+                         settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """Fit on the training rows, save the model, load it back and score the
     upcoming fixtures with the loaded copy."""
     s = split_features(spark, tables_dir)
@@ -176,7 +169,7 @@ def model_save_and_score(spark: SparkSession, tables_dir: str,
 
 
 def upcoming_scoring_job(spark: SparkSession, tables_dir: str,
-                         settings: EnsembleSettings = JOB_SETTINGS) -> DataFrame:
+                         settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """Fit on every labelled dated current result, save and reload the model,
     score the fixtures and write their value report against BW prices."""
     table = match_features(spark, tables_dir)
@@ -218,7 +211,7 @@ def isotonic_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast(spark: SparkSession, tables_dir: str, out_dir: str, n_holdout: int | None = 1,
-             n_folds: int = 5, settings: EnsembleSettings = JOB_SETTINGS) -> DataFrame:
+             n_folds: int = 5, settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """The whole forecast from raw results.
 
     Checks the required columns, builds features over current results, holds
