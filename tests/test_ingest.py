@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.operators.feed import normalized_quotes
 from touchline.plans import feed, ingest
-from touchline.sources.tables import RESULTS, current_results, read_table
+from touchline.sources.keyed import LatestByKeyTable
+from touchline.sources.tables import QUOTES, RESULTS, current_results, read_table
 from touchline.streaming import jobs
 
 
@@ -42,3 +43,29 @@ def test_results_ingest_keeps_one_row_per_match(spark, odd_tables):
     raw = read_table(spark, odd_tables, RESULTS)
     assert got.count() == raw.select("match_id").distinct().count()
     assert got.groupBy("match_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_keyed_table_merges(spark, tmp_path):
+    """Made-up deliveries: two loads of one day, a repeated one, and an older version that comes late."""
+    table = LatestByKeyTable(str(tmp_path / "t"), version_col="v", buckets=4)
+
+    def merge(*rows):
+        table.merge(spark.createDataFrame(list(rows), "match_id long, v int, x string"))
+        return _rows(table.read(spark))
+
+    assert merge((1, 1, "a"), (2, 1, "b"), (2, 1, "b")) == [(1, 1, "a"), (2, 1, "b")]
+    assert merge((3, 1, "c")) == [(1, 1, "a"), (2, 1, "b"), (3, 1, "c")]
+    assert merge((1, 3, "d")) == merge((1, 3, "d")) == merge((1, 2, "e")) == [(1, 3, "d"), (2, 1, "b"), (3, 1, "c")]
+
+
+def test_streams_go_on_after_a_stop(spark, odd_tables, tmp_path):
+    results, quotes = (read_table(spark, odd_tables, t) for t in (RESULTS, QUOTES))
+    for start, raw, order in ((jobs.start_results_ingest, results, "match_id"), (jobs.start_feed_ingest, quotes, "quote_id")):
+        source, target, checkpoint = (str(tmp_path / order / n) for n in ("source", "target", "checkpoint"))
+        for half in (0, 1):
+            raw.where(F.pmod(F.xxhash64(order), F.lit(2)) == half).write.mode("append").parquet(source)
+            start(spark, source, target, checkpoint, raw.schema).awaitTermination()
+    got = LatestByKeyTable(str(tmp_path / "match_id" / "target")).read(spark).select(*results.columns)
+    assert _rows(got.select("match_id", "ingested_at")) == _rows(current_results(results).select("match_id", "ingested_at"))
+    streamed = spark.read.parquet(str(tmp_path / "quote_id" / "target"))
+    assert streamed.count() == quotes.select("quote_id").distinct().count()

@@ -10,12 +10,14 @@ import duckdb
 import pytest
 from pyspark.sql import Row
 
-from touchline.plans import cleaning, feed, form, market, splits
+from touchline.plans import cleaning, feed, form, market, seasons, splits
 from touchline.plans.sql import statement
 
 TABLES = ("match_results", "upcoming_matches", "price_quotes", "bookmakers", "events")
 
 CASES = [
+    (seasons.team_season_table, "league_table"),
+    (seasons.closing_line_value, "opening_against_closing"),
     (feed.feed_dedupe, "deduplicated_quotes"),
     (feed.book_daily_volume, "daily_book_volume"),
     (feed.orphan_quotes, "orphaned_quotes"),

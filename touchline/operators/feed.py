@@ -19,7 +19,6 @@ from touchline.functions.dates import kickoff_timestamp, season_label
 from touchline.functions.odds import clean_price, implied_probabilities, overround
 from touchline.functions.outcomes import OUTCOMES
 from touchline.functions.text import normalize_selection, strip_outer_whitespace
-from touchline.operators.joins import broadcast_if_small
 
 ONE_X_TWO = "1X2"
 
@@ -127,8 +126,7 @@ def margin_summary(updates: DataFrame, bookmakers: DataFrame) -> DataFrame:
                .groupBy("book_id")
                .agg(F.count(F.lit(1)).alias("n_updates"), F.avg("o").alias("mean_overround"),
                     F.max("o").alias("max_overround")))
-    return (broadcast_if_small(bookmakers.select("book_id", "code", "kind"))
-            .join(margins, "book_id", "left")
+    return (bookmakers.select("book_id", "code", "kind").join(margins, "book_id", "left")
             .select("book_id", "code", "kind",
                     F.coalesce("n_updates", F.lit(0)).cast("long").alias("n_updates"),
                     "mean_overround", "max_overround"))
@@ -141,8 +139,7 @@ def in_play_counts(quotes: DataFrame, kickoffs: DataFrame, bookmakers: DataFrame
     counts = timed.groupBy("book_id").agg(
         F.count(F.when(F.col("quoted_at") < F.col("kickoff"), 1)).alias("n_pre"),
         F.count(F.when(F.col("quoted_at") >= F.col("kickoff"), 1)).alias("n_in_play"))
-    return (broadcast_if_small(bookmakers.select("book_id", "code"))
-            .join(counts, "book_id", "left")
+    return (bookmakers.select("book_id", "code").join(counts, "book_id", "left")
             .select("book_id", "code",
                     F.coalesce("n_pre", F.lit(0)).cast("long").alias("n_pre"),
                     F.coalesce("n_in_play", F.lit(0)).cast("long").alias("n_in_play")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from touchline.operators.odds import PRICE_COLUMNS, clean_prices
 from touchline.operators.splits import distinct_seasons as seasons_of
 from touchline.plans.common import current_matches, fixtures
 from touchline.sources.columns import select_match_columns as project_match_columns
+from touchline.session import run_folder
 from touchline.sources.tables import RESULTS, read_current_results, read_table
 
 
@@ -132,7 +135,10 @@ def quarantine_reasons(raw_current: DataFrame) -> DataFrame:
 
 
 def results_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current result rows that cannot train the model, with their reasons."""
+    """Current result rows that cannot train the model, with their reasons,
+    written to a quarantine table and read back."""
     df = read_current_results(spark, tables_dir, ["Date", "HomeTeam", "AwayTeam", "FTR",
                                                   "FTHG", "FTAG"])
-    return quarantine_reasons(df)
+    path = os.path.join(run_folder(spark, "results_quarantine"), "quarantine")
+    quarantine_reasons(df).write.parquet(path)
+    return spark.read.parquet(path)

@@ -35,8 +35,19 @@ def market_matches(spark: SparkSession, tables_dir: str,
     return df.select("*", *market_probabilities(MARKET_AVERAGE))
 
 
-def quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deduplicated_quotes(read_table(spark, tables_dir, QUOTES))
+def quotes(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The feed without re-sends.  With ``columns`` only these and the
+    ``quote_id``, by which copies are found, are read."""
+    raw = read_table(spark, tables_dir, QUOTES)
+    if columns is not None:
+        raw = raw.select("quote_id", *columns)
+    return deduplicated_quotes(raw)
+
+
+def delivered_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed as delivered, for results that copies of a row do not change,
+    such as the first or the largest."""
+    return read_table(spark, tables_dir, QUOTES)
 
 
 def fixtures(spark: SparkSession, tables_dir: str,

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import season_label
+from touchline.operators.feed import utc_date
 from touchline.operators.form import STAT_COLUMNS
 from touchline.operators.odds import PRICE_COLUMNS
 from touchline.plans.cleaning import quarantine_reasons
 from touchline.session import run_folder
 from touchline.sources.columns import check_required_columns
-from touchline.sources.keyed import LatestByKeyTable, utc_day_number
+from touchline.sources.keyed import LatestByKeyTable
 from touchline.sources.tables import RESULTS, clean_results, current_results, read_table
 
 CLEAN_COLUMNS = ("match_id", "Div", "Date", "Season", "Time", "HomeTeam", "AwayTeam", "FTR",
@@ -48,17 +49,16 @@ def results_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(matches)
 
 
-def upsert_daily(raw: DataFrame, target_path: str) -> LatestByKeyTable:
-    """Merge deliveries into the keyed target one UTC ingestion day per
-    batch (a backlog of days is written in one job)."""
-    table = LatestByKeyTable(target_path)
-    table.merge_batches(raw, utc_day_number("ingested_at"))
-    return table
-
-
 def results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match table after merging every day's deliveries, latest
-    delivery per match, columns as delivered."""
+    delivery per match, columns as delivered.
+
+    Merging days one by one or a backlog of them at once gives the same table,
+    so the days up to the latest are one merge and the latest day another.
+    """
     raw = read_table(spark, tables_dir, RESULTS)
-    table = upsert_daily(raw, os.path.join(run_folder(spark, "results_upsert"), "matches"))
+    table = LatestByKeyTable(os.path.join(run_folder(spark, "results_upsert"), "matches"))
+    latest = raw.agg(F.max(utc_date("ingested_at"))).first()[0]
+    table.merge(raw.where(utc_date("ingested_at") < F.lit(latest)))
+    table.merge(raw.where(utc_date("ingested_at") == F.lit(latest)))
     return table.read(spark).select(*raw.columns)

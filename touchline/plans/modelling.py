@@ -4,6 +4,7 @@ saving and scoring fixtures."""
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -18,15 +19,15 @@ from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities,
 from touchline.models.evaluation import cross_validate
 from touchline.models.prepare import assembled_arrays, one_hot_arrays, ONEHOT_SUFFIX
 from touchline.operators.features import feature_table, fixture_feature_table, numeric_feature_names
-from touchline.operators.form import STAT_COLUMNS
+from touchline.operators.form import DEFAULT_WINDOWS, STAT_COLUMNS
 from touchline.operators.metrics import forecast_metrics, summarize_folds
-from touchline.operators.odds import MARKET_AVERAGE, PRICE_COLUMNS, VALUE_BOOK, market_probabilities, value_columns
+from touchline.operators.odds import PRICE_COLUMNS, VALUE_BOOK, value_columns, value_report
 from touchline.operators.splits import split_holdout
-from touchline.plans.common import current_matches, fixtures, market_matches, training_rows
+from touchline.plans.common import current_matches, fixtures, market_matches
 from touchline.session import checkpoint_root, run_folder
-from touchline.sources.columns import check_required_columns
-from touchline.sources.files import write_metrics_json, write_predictions_csv
-from touchline.sources.tables import RESULTS, read_table
+from touchline.sources.columns import KEY_COLUMN, select_match_columns
+from touchline.sources.files import read_results_csv, write_metrics_json, write_predictions_csv
+from touchline.sources.tables import RESULTS, clean_results, read_table
 
 FEATURE_INPUT = ["Date", "Time", "HomeTeam", "AwayTeam", "FTR", *STAT_COLUMNS, *PRICE_COLUMNS]
 PROBS = ("p_H", "p_D", "p_A")
@@ -40,25 +41,39 @@ class SplitFeatures:
     numeric: list
 
 
+def usable_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned current results with the columns that the forecast can use."""
+    usable = select_match_columns(read_table(spark, tables_dir, RESULTS)).columns
+    return current_matches(spark, tables_dir, [c for c in usable if c != KEY_COLUMN])
+
+
+def features_of(matches: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
+    """The feature table of cleaned matches, checkpointed in the shared folder
+    so the passes of model fitting read it instead of recomputing the form
+    windows, and an executor loss does not replay them."""
+    checkpoint_root(matches.sparkSession)
+    return feature_table(matches, windows, extra=[c for c in VALUE_BOOK if c in matches.columns]).checkpoint()
+
+
 def match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table of current results, checkpointed in the shared folder
-    so the many passes of model fitting read it instead of recomputing the
-    form windows, and an executor loss does not replay them."""
-    checkpoint_root(spark)
-    raw = read_table(spark, tables_dir, RESULTS)
-    check_required_columns(raw)
-    table = feature_table(current_matches(spark, tables_dir, FEATURE_INPUT), extra=VALUE_BOOK)
-    return table.checkpoint()
+    """The feature table of current results."""
+    return features_of(usable_matches(spark, tables_dir))
 
 
 def split_features(spark: SparkSession, tables_dir: str, n_holdout: int | None = 1) -> SplitFeatures:
+    """The features of current results, split in time."""
+    return split_matches(usable_matches(spark, tables_dir), n_holdout)
+
+
+def split_matches(matches: DataFrame, n_holdout: int | None = 1,
+                  windows: Sequence[int] = DEFAULT_WINDOWS) -> SplitFeatures:
     """Feature table with training rows (dated, labelled, not held out) and
     held-out rows (the latest season, or the last 15% with a single season)."""
-    table = match_features(spark, tables_dir)
+    table = features_of(matches, windows)
     dated = split_holdout(table.where(F.col("Date").isNotNull()), n_holdout).checkpoint()
     train = dated.where(~F.col("is_holdout") & F.col("label").isNotNull()).drop("is_holdout")
     holdout = dated.where(F.col("is_holdout")).drop("is_holdout")
-    return SplitFeatures(table, train, holdout, numeric_feature_names(table.columns))
+    return SplitFeatures(table, train, holdout, numeric_feature_names(table.columns, windows))
 
 
 def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,26 +225,24 @@ def isotonic_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
         for x in OUTCOMES])
 
 
-def forecast(spark: SparkSession, tables_dir: str, out_dir: str, n_holdout: int | None = 1,
-             n_folds: int = 5, settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
-    """The whole forecast from raw results.
+def forecast(matches: DataFrame, out_dir: str, n_holdout: int | None = 1, n_folds: int = 5,
+             windows: Sequence[int] = DEFAULT_WINDOWS, settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
+    """The whole forecast from cleaned matches.
 
-    Checks the required columns, builds features over current results, holds
-    out the latest season (or the last 15% with one season), cross-validates
-    the calibrated ensemble on expanding folds, refits on all training rows,
+    Builds features with form over the last ``windows`` matches, holds out the
+    latest season (or the last 15% with one season), cross-validates the calibrated ensemble on expanding folds, refits on all training rows,
     scores the holdout, and writes under ``out_dir``: ``metrics`` (CV JSON),
     ``metrics_holdout`` (JSON), ``predictions`` (CSV value report) and
     ``model`` (saved PipelineModel).  Returns the value report.
     """
-    s = split_features(spark, tables_dir, n_holdout)
+    s = split_matches(matches, n_holdout, windows)
     per_fold = cross_validate(s.train, s.numeric, n_folds, settings)
     _cv_json(per_fold, os.path.join(out_dir, "metrics"))
     model = fit_model(s, settings)
     scored = model.transform(s.holdout).checkpoint()
     metrics = forecast_metrics(scored).select("log_loss", "accuracy", "brier")
     write_metrics_json(metrics, os.path.join(out_dir, "metrics_holdout"))
-    report = scored.select("match_id", "Date", "HomeTeam", "AwayTeam", "FTR", *PROBS,
-                           *value_columns(PROBS, VALUE_BOOK))
+    report = value_report(scored)
     write_predictions_csv(report, os.path.join(out_dir, "predictions"))
     model.write().overwrite().save(os.path.join(out_dir, "model"))
     return report
@@ -237,4 +250,19 @@ def forecast(spark: SparkSession, tables_dir: str, out_dir: str, n_holdout: int
 
 def forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole forecast with its default settings, writing into a fresh run folder."""
-    return forecast(spark, tables_dir, run_folder(spark, "forecast"))
+    return forecast(usable_matches(spark, tables_dir), run_folder(spark, "forecast"))
+
+
+def forecast_csv(spark: SparkSession, csv_path: str, out_dir: str, **how) -> DataFrame:
+    """The whole forecast from a plain results CSV with a header.
+
+    Every line is a match.  Time and the prices of any bookmaker may be missing
+    from it; a missing required column is an error that names it.  Matches of
+    one day are ordered by home and away team.  ``how`` goes to ``forecast``.
+    """
+    lines = select_match_columns(read_results_csv(spark, csv_path, present_only=True)).drop(KEY_COLUMN)
+    matches = clean_results(lines)
+    checkpoint_root(spark)
+    keyed = (matches.orderBy("HomeTeam", "AwayTeam", *matches.columns)
+             .withColumn(KEY_COLUMN, F.monotonically_increasing_id()).checkpoint())
+    return forecast(keyed, out_dir, **how).drop(KEY_COLUMN)

@@ -1,56 +1,67 @@
-"""A keyed table that keeps the latest version of each key (merge on read).
-
-Each batch of deliveries is written as its own partition (``_batch=<id>``)
-with dynamic partition overwrite, so writing a batch again replaces exactly
-that partition and changes nothing else: retries and replays are safe.  A
-backlog of many batches is written by one distributed job, each batch still
-landing in its own partition.  Reading the table merges all partitions by
-key, keeping the row with the greatest version; the merge is associative and
-idempotent, so the result equals applying the batches one after another in
-order.
+"""A table that keeps the latest version of each key.
+
+Rows lie in a fixed number of buckets by a hash of their key, one row per key.
+A merge rewrites the buckets it touches into a folder of its own, which counts
+from the moment Spark marks it complete; readers take each bucket from the
+latest complete merge.  So a merge that breaks off changes nothing, and merging
+a batch again leaves the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.tables import latest_per_key
 
-BATCH_COLUMN = "_batch"
+BUCKET = "_bucket"
 
 
 class LatestByKeyTable:
-    """Latest row per ``key`` by ``version_col``, stored under ``path``."""
-
-    def __init__(self, path: str, key: str = "match_id", version_col: str = "ingested_at"):
-        self.path = path
-        self.key = key
-        self.version_col = version_col
+    """Latest row per ``key`` by ``version_col``, stored under ``path``.
 
-    def _write(self, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(self.path))
+    ``buckets`` must stay the same over a table's life; choose it so that one
+    bucket fits a task.  Superseded buckets stay on disk until someone removes
+    them.
+    """
 
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch; writing the same batch id again is a no-op."""
-        rows = latest_per_key(batch, self.key, self.version_col)
-        self._write(rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long")))
+    def __init__(self, path: str, key: str = "match_id", version_col: str = "ingested_at", buckets: int = 16):
+        self.path, self.key, self.version_col, self.buckets = path, key, version_col, buckets
 
-    def merge_batches(self, deliveries: DataFrame, batch_of: Column) -> None:
-        """Merge a backlog whose batch id is ``batch_of`` per row, in one job."""
-        tagged = deliveries.withColumn(BATCH_COLUMN, batch_of.cast("long"))
-        rows = latest_per_key(tagged, [BATCH_COLUMN, self.key], self.version_col)
-        self._write(rows)
+    def merge(self, batch: DataFrame) -> None:
+        """Insert unseen keys and replace rows by those with a later version."""
+        spark = batch.sparkSession
+        rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+        touched = {r[0] for r in rows.select(BUCKET).distinct().collect()}
+        if not touched:
+            return
+        merges = self._complete_merges(spark)
+        stored = [path for bucket, path in self._latest_buckets(spark, merges).items() if bucket in touched]
+        if stored:
+            rows = rows.unionByName(spark.read.option("basePath", self.path).parquet(*stored).drop("_merge"))
+        current = latest_per_key(rows, [self.key, BUCKET], self.version_col)
+        (current.repartition(len(touched), BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+         .parquet(f"{self.path}/_merge={max(merges, default=0) + 1:08d}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: one row per key, columns as delivered."""
-        stored = spark.read.parquet(self.path).drop(BATCH_COLUMN)
-        return latest_per_key(stored, self.key, self.version_col)
+        paths = self._latest_buckets(spark, self._complete_merges(spark)).values()
+        return spark.read.option("basePath", self.path).parquet(*paths).drop("_merge", BUCKET)
+
+    def _list(self, spark: SparkSession, path: str) -> list[str]:
+        """Names in a folder of any file system that Spark knows; none if it is missing."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
 
+    def _complete_merges(self, spark: SparkSession) -> list[int]:
+        names = [n for n in self._list(spark, self.path) if n.startswith("_merge=")]
+        return sorted(int(n.partition("=")[2]) for n in names if "_SUCCESS" in self._list(spark, f"{self.path}/{n}"))
 
-def utc_day_number(ts: Column | str) -> Column:
-    """yyyymmdd of an instant's UTC calendar day, as a batch id."""
-    from touchline.operators.feed import utc_date
-    d = utc_date(ts)
-    return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
+    def _latest_buckets(self, spark: SparkSession, merges: list[int]) -> dict[int, str]:
+        """Each bucket's folder in the latest merge that wrote it."""
+        found = {}
+        for merge in merges:
+            folder = f"{self.path}/_merge={merge:08d}"
+            found |= {int(n.partition("=")[2]): f"{folder}/{n}" for n in self._list(spark, folder) if n.startswith(BUCKET)}
+        return found
