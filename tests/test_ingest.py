@@ -67,5 +67,8 @@ def test_streams_go_on_after_a_stop(spark, odd_tables, tmp_path):
             start(spark, source, target, checkpoint, raw.schema).awaitTermination()
     got = LatestByKeyTable(str(tmp_path / "match_id" / "target")).read(spark).select(*results.columns)
     assert _rows(got.select("match_id", "ingested_at")) == _rows(current_results(results).select("match_id", "ingested_at"))
-    streamed = spark.read.parquet(str(tmp_path / "quote_id" / "target"))
+    # Long after, every quote is sent once more.
+    quotes.write.mode("append").parquet(source)
+    jobs.start_feed_ingest(spark, source, target, checkpoint, quotes.schema).awaitTermination()
+    streamed = spark.read.parquet(target)
     assert streamed.count() == quotes.select("quote_id").distinct().count()

@@ -17,6 +17,13 @@ from touchline.sources.tables import latest_per_key
 BUCKET = "_bucket"
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark knows; none if it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
+
+
 class LatestByKeyTable:
     """Latest row per ``key`` by ``version_col``, stored under ``path``.
 
@@ -48,20 +55,14 @@ class LatestByKeyTable:
         paths = self._latest_buckets(spark, self._complete_merges(spark)).values()
         return spark.read.option("basePath", self.path).parquet(*paths).drop("_merge", BUCKET)
 
-    def _list(self, spark: SparkSession, path: str) -> list[str]:
-        """Names in a folder of any file system that Spark knows; none if it is missing."""
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        return [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
-
     def _complete_merges(self, spark: SparkSession) -> list[int]:
-        names = [n for n in self._list(spark, self.path) if n.startswith("_merge=")]
-        return sorted(int(n.partition("=")[2]) for n in names if "_SUCCESS" in self._list(spark, f"{self.path}/{n}"))
+        names = [n for n in names_in(spark, self.path) if n.startswith("_merge=")]
+        return sorted(int(n.partition("=")[2]) for n in names if "_SUCCESS" in names_in(spark, f"{self.path}/{n}"))
 
     def _latest_buckets(self, spark: SparkSession, merges: list[int]) -> dict[int, str]:
         """Each bucket's folder in the latest merge that wrote it."""
         found = {}
         for merge in merges:
             folder = f"{self.path}/_merge={merge:08d}"
-            found |= {int(n.partition("=")[2]): f"{folder}/{n}" for n in self._list(spark, folder) if n.startswith(BUCKET)}
+            found |= {int(n.partition("=")[2]): f"{folder}/{n}" for n in names_in(spark, folder) if n.startswith(BUCKET)}
         return found
