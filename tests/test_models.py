@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.models.boosting import BoostingSettings, grow_booster
 from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities, fit_boosted_classifier,
                                        fit_calibrated_ensemble, predict)
-from touchline.models.prepare import one_hot_arrays
+from touchline.models.prepare import assembled_arrays, one_hot_arrays
 from touchline.plans.modelling import split_features
 
 # A small part size makes several boosters share the rows.
@@ -75,3 +75,10 @@ def test_unseen_categories_are_all_zeros(spark):
                        for values in (["b", "a", None], ["a", "b", "z", None]))
     arrays = {r[0]: r[1] for r in one_hot_arrays(fitted, applied, ["Team"]).collect()}
     assert arrays == {"a": [1, 0], "b": [0, 1], "z": [0, 0], None: [0, 0]}
+
+
+def test_feature_arrays_have_one_place_per_input(spark, split):
+    categories = sum(split.train.select(c).where(F.col(c).isNotNull()).distinct().count()
+                     for c in ("HomeTeam", "AwayTeam", "Season"))
+    arrays = assembled_arrays(split.train, split.table, split.numeric)
+    assert {r[0] for r in arrays.select(F.size("features")).distinct().collect()} == {103 + categories}
