@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from touchline.models.boosting import BoostingSettings, grow_booster
 from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities, fit_boosted_classifier,
                                        fit_calibrated_ensemble, predict)
+from touchline.models.evaluation import replay_seasons
 from touchline.models.prepare import assembled_arrays, one_hot_arrays
-from touchline.plans.modelling import split_features
+from touchline.plans.modelling import season_returns, split_features
 
 # A small part size makes several boosters share the rows.
 QUICK = EnsembleSettings(boosting=BoostingSettings(max_iter=20, min_leaf_weight=4, rows_per_part=60))
@@ -82,3 +83,29 @@ def test_feature_arrays_have_one_place_per_input(spark, split):
                      for c in ("HomeTeam", "AwayTeam", "Season"))
     arrays = assembled_arrays(split.train, split.table, split.numeric)
     assert {r[0] for r in arrays.select(F.size("features")).distinct().collect()} == {103 + categories}
+
+
+def test_returns_of_a_season_count_only_labelled_value_bets(spark):
+    rows = [("2023/24", 0, 0.5, 0.3, 0.2, 2.5, 3.0, None),    # backs and wins H
+            ("2023/24", 2, 0.5, 0.3, 0.2, 2.5, 4.0, 4.0),     # backs H and D, loses both
+            ("2023/24", None, 0.9, 0.05, 0.05, 9.0, 9.0, 9.0),
+            ("2024/25", 1, 0.2, 0.6, 0.2, 1.0, 1.0, 1.0)]
+    scored = spark.createDataFrame(rows, "Season string, label int, p_H double, p_D double, p_A double, "
+                                         "BWH double, BWD double, BWA double")
+    first, second = season_returns(scored).orderBy("Season").collect()
+    assert (first.n_matches, first.n_labelled, first.n_bets, first.n_won) == (3, 2, 3, 1)
+    assert first.profit == pytest.approx(-0.5) and first.roi == pytest.approx(-0.5 / 3)
+    assert first.log_loss == pytest.approx(-(math.log(0.5) + math.log(0.2)) / 2) and first.accuracy == 0.5
+    assert (second.n_bets, second.profit, second.roi) == (0, 0.0, None)
+
+
+def test_replayed_seasons_do_not_depend_on_later_ones(split):
+    table = split.table
+    seasons = sorted(r[0] for r in table.where("Season IS NOT NULL").select("Season").distinct().collect())
+    cut = table.where(F.col("Season") <= seasons[3])
+    keep = ["match_id", "Season"]
+    whole = replay_seasons(cut, split.numeric, keep, QUICK)
+    short = replay_seasons(cut.where(F.col("Season") < seasons[3]), split.numeric, keep, QUICK)
+    earlier = whole.where(F.col("Season") < seasons[3])
+    assert sorted(earlier.collect()) == sorted(short.collect()) != []
+    assert whole.where(F.col("Season") == seasons[0]).count() == 0

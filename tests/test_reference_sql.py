@@ -13,12 +13,14 @@ from pyspark.sql import Row
 from touchline.plans import cleaning, feed, form, market, seasons, splits
 from touchline.plans.sql import statement
 
-TABLES = ("match_results", "upcoming_matches", "price_quotes", "bookmakers", "events")
+TABLES = ("match_results", "upcoming_matches", "price_quotes", "bookmakers", "events", "account_events")
 
 CASES = [
     (seasons.team_season_table, "league_table"),
     (seasons.closing_line_value, "opening_against_closing"),
     (feed.feed_dedupe, "deduplicated_quotes"),
+    (feed.arbitrage_windows, "arbitrage_spans"),
+    (form.account_rolling_mean, "account_lagged_means"),
     (feed.book_daily_volume, "daily_book_volume"),
     (feed.orphan_quotes, "orphaned_quotes"),
     (feed.bookmaker_margin_summary, "bookmaker_overround"),

@@ -1,5 +1,5 @@
 """The hot-key split of past-only rolling means equals the plain per-key
-window, with splitting forced by a tiny threshold and short buckets."""
+window, with splitting forced by small parts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import math
 import random
 
 from touchline.operators.form import lagged_rolling_mean
-from touchline.operators.rolling import lagged_rolling_mean_split
+from touchline.operators.rolling import lagged_rolling_mean_split, time_parts
 
 
 def _rows(seed: int = 11, n: int = 400):
@@ -46,7 +46,7 @@ def test_split_equals_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
     got = lagged_rolling_mean_split(df, "user_id", ["ts", "event_id"], ["value"], [3, 10],
-                                    hot_rows=20, bucket_seconds=86400).collect()
+                                    part_rows=20, cell_seconds=7200).collect()
     assert len(got) == len(rows)
     want = _brute(rows, [3, 10])
     for r in got:
@@ -67,3 +67,25 @@ def test_split_equals_plain_window_without_hot_keys(spark):
     split = lagged_rolling_mean_split(df, "user_id", ["ts", "event_id"], ["value"], [3, 10])
     assert sorted(map(tuple, plain.select(*cols).collect()), key=str) == \
         sorted(map(tuple, split.select(*cols).collect()), key=str)
+
+
+def test_parts_of_a_dominant_user_are_small_and_complete(spark):
+    rows = _rows(seed=7, n=3000)
+    df = spark.createDataFrame(rows, SCHEMA)
+    sizes = {}
+    largest_cell = 0
+    for r in time_parts(df, "user_id", "ts", context=10, part_rows=100, cell_seconds=3600).collect():
+        sizes[(r["_key"], r["_own"])] = sizes.get((r["_key"], r["_own"]), 0) + r["_n"]
+        largest_cell = max(largest_cell, r["_n"])
+    assert max(sizes.values()) <= 100 + largest_cell
+    assert sum(n for (user, _), n in sizes.items() if user == 1) == sum(r[1] == 1 and r[2] is not None for r in rows)
+    assert len([1 for user, _ in sizes if user == 1]) > 10
+
+
+def test_many_rows_in_one_moment_stay_exact(spark):
+    moment = dt.datetime(2024, 1, 1)
+    rows = [(i, 1, moment + dt.timedelta(days=max(0, i - 50)), float(i)) for i in range(70)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = lagged_rolling_mean_split(df, "user_id", ["ts", "event_id"], ["value"], [3, 10], part_rows=5).collect()
+    want = _brute(rows, [3, 10])
+    assert {(r["event_id"], w): r[f"value_roll{w}"] for r in got for w in (3, 10)} == want

@@ -2,82 +2,78 @@
 of the rows.
 
 A window partitioned by key sorts each key's rows in one task, so a key with a
-third of the rows would make one task do a third of the work.  Here keys with
-more than ``hot_rows`` rows are cut into consecutive time buckets of
-``bucket_seconds``; every bucket is computed in its own partition, with the
-key's last W rows before the bucket start prepended as context.  That context
-comes from per-bucket tails of at most W rows, gathered over the key's
-previous W non-empty buckets (which together hold at least W rows), so no
-step collects more than W * W rows per bucket.  Keys at or below the threshold
-keep a single bucket and need no context.  The result equals the plain
-per-key window row for row.
+third of the rows would make one task do a third of the work.  Here the rows of
+a key with more than ``part_rows`` of them are cut, in time order, into parts of
+about that many.  Rows are counted per key and ``cell_seconds`` of time, and the
+running count says which part each cell of time belongs to.  The cells just
+before a part that hold its previous W rows join it as context, so each part is
+computed on its own and the result equals the plain per-key window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import broadcast_if_small
+from touchline.session import checkpoint_root
 
-HOT_ROWS = 2_000_000
-BUCKET_SECONDS = 7 * 86400
+PART_ROWS = 2_000_000
+CELL_SECONDS = 60
 
 
-def _q(c: str):
+def _q(c: str) -> Column:
     return F.col(f"`{c}`")
 
 
+def time_cell(time: str, cell_seconds: int) -> Column:
+    return F.floor(F.unix_micros(_q(time).cast("timestamp")) / F.lit(cell_seconds * 1_000_000))
+
+
+def time_parts(df: DataFrame, key: str, time: str, context: int, part_rows: int = PART_ROWS,
+               cell_seconds: int = CELL_SECONDS) -> DataFrame:
+    """Where the rows of keys with more than ``part_rows`` rows go: per ``_key``
+    and ``_cell`` of time, the number of rows ``_n``, the part ``_own`` that
+    they belong to and all ``_parts`` that need them, be it as context.
+
+    A part holds at most ``part_rows`` rows and those of one more cell."""
+    rows = df.where(_q(key).isNotNull() & _q(time).isNotNull()).select(
+        _q(key).alias("_key"), time_cell(time, cell_seconds).alias("_cell"))
+    large = rows.groupBy("_key").agg(F.count("*").alias("_n")).where(F.col("_n") > part_rows).select("_key")
+    cells = rows.join(broadcast_if_small(large), "_key", "left_semi").groupBy("_key", "_cell").agg(F.count("*").alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy("_key").orderBy("_cell"))
+    part = lambda row: F.floor(row / F.lit(part_rows))
+    own = part(F.col("_upto") - F.col("_n"))
+    following = F.sequence(part(F.col("_upto")), part(F.col("_upto") + F.lit(context - 1)))
+    return cells.withColumn("_upto", upto).select(
+        "_key", "_cell", "_n", own.alias("_own"), F.array_union(F.array(own), following).alias("_parts"))
+
+
 def lagged_rolling_mean_split(df: DataFrame, key: str, order_cols: Sequence[str],
                               value_cols: Sequence[str], windows: Sequence[int],
-                              prefix: str = "", hot_rows: int = HOT_ROWS,
-                              bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                              prefix: str = "", part_rows: int = PART_ROWS,
+                              cell_seconds: int = CELL_SECONDS) -> DataFrame:
     """Every row of ``df`` with ``{prefix}{col}_roll{W}``: the mean of the
     non-NULL ``col`` over the W rows of the same key just before it in
-    ``order_cols`` order.  Rows with a NULL key or NULL first order column get
-    NULL and fill no frame."""
-    first, *rest = order_cols
-    w_max = max(windows)
-    cols = list(df.columns)
-    eligible = _q(key).isNotNull() & _q(first).isNotNull()
-    outputs = [(c, w) for w in windows for c in value_cols]
-    names = [f"{prefix}{c}_roll{w}" for c, w in outputs]
-
-    rows = df.where(eligible)
-    hot = broadcast_if_small(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                             .where(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot")))
-    seconds = F.unix_micros(_q(first).cast("timestamp")) / F.lit(1_000_000)
-    rows = (rows.join(hot, key, "left")
-            .withColumn("_b", F.when(F.col("_hot"), F.floor(seconds / F.lit(bucket_seconds)))
-                        .otherwise(F.lit(0)).cast("long"))
-            .drop("_hot"))
-
-    # Tail of each (key, bucket): its last w_max rows, latest first.
-    order_desc = [_q(c).desc() for c in order_cols]
-    tails = (rows.withColumn("_r", F.row_number().over(
-                 Window.partitionBy(key, "_b").orderBy(*order_desc)))
-             .where(F.col("_r") <= w_max)
-             .groupBy(key, "_b")
-             .agg(F.collect_list(F.struct(*[_q(c) for c in cols])).alias("_tail")))
-    # Context of a bucket: the last w_max rows of the key's previous buckets.
-    previous = Window.partitionBy(key).orderBy("_b").rowsBetween(-w_max, -1)
-    gathered = tails.select(key, "_b", F.flatten(F.collect_list("_tail").over(previous)).alias("_c"))
-    ordered = F.array_sort(F.transform(
-        "_c", lambda x: F.struct(F.struct(*[x[c] for c in order_cols]).alias("o"), x.alias("x"))))
-    last = F.slice(ordered, F.greatest(F.size(ordered) - F.lit(w_max - 1), F.lit(1)),
-                   F.lit(w_max))
-    context = (gathered.select(key, "_b", F.explode(last).alias("_e"))
-               .select(key, "_b", *[F.col("_e.x").getField(c).alias(c) for c in cols if c != key])
-               .withColumn("_ctx", F.lit(True)))
-
-    own = rows.withColumn("_ctx", F.lit(False))
-    both = own.unionByName(context.select(*own.columns))
-    base = Window.partitionBy(key, "_b").orderBy(*[_q(c).asc_nulls_last() for c in order_cols])
-    exprs = [F.avg(_q(c).cast("double")).over(base.rowsBetween(-w, -1)).alias(n)
-             for (c, w), n in zip(outputs, names)]
-    done = both.select(*[_q(c) for c in cols], "_ctx", *exprs).where(~F.col("_ctx")).drop("_ctx")
-    rest_rows = df.where(~eligible).select(
-        *[_q(c) for c in cols], *[F.lit(None).cast("double").alias(n) for n in names])
-    return done.unionByName(rest_rows)
+    ``order_cols`` order, the first of which is a time.  Rows with a NULL key or
+    time get NULL and fill no frame."""
+    time = order_cols[0]
+    cols = [_q(c) for c in df.columns]
+    eligible = _q(key).isNotNull() & _q(time).isNotNull()
+
+    checkpoint_root(df.sparkSession)
+    parts = time_parts(df, key, time, max(windows), part_rows, cell_seconds).drop("_n").checkpoint()
+    placed = df.join(broadcast_if_small(parts), (_q(key) == F.col("_key"))
+                     & (time_cell(time, cell_seconds) == F.col("_cell")), "left")
+    # Rows without a frame are spread by a hash, below all numbers of parts.
+    alone = F.xxhash64(*cols).bitwiseOR(F.lit(-2 ** 63))
+    own = F.when(eligible, F.coalesce("_own", F.lit(0))).otherwise(alone)
+    placed = (placed.select(*cols, own.alias("_own"), "_parts")
+              .select(*cols, "_own", F.explode(F.coalesce("_parts", F.array("_own"))).alias("_part")))
+
+    base = Window.partitionBy(_q(key), "_part").orderBy(*[_q(c).asc_nulls_last() for c in order_cols])
+    means = [F.when(eligible, F.avg(_q(c).cast("double")).over(base.rowsBetween(-w, -1))).alias(f"{prefix}{c}_roll{w}")
+             for w in windows for c in value_cols]
+    return placed.select(*cols, "_own", "_part", *means).where("_own = _part").drop("_own", "_part")

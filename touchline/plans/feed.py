@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators import arbitrage
 from touchline.operators import feed as ops
 from touchline.operators.joins import broadcast_if_small
 from touchline.plans.common import bookmakers, current_matches, delivered_quotes, fixtures, quotes
@@ -106,3 +107,10 @@ def feed_implied_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     """Margin-free probabilities and overround of every home-draw-away update."""
     updates = ops.price_updates(ops.match_odds_quotes(delivered_quotes(spark, tables_dir)))
     return ops.update_probabilities(updates)
+
+
+def arbitrage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans before kick-off in which the best prices across bookmakers
+    guaranteed a profit whatever the result."""
+    return arbitrage.arbitrage_windows(ops.match_odds_quotes(delivered_quotes(spark, tables_dir)),
+                                       _kickoffs(spark, tables_dir))

@@ -15,14 +15,18 @@ FORM_INPUT = ["Date", "HomeTeam", "AwayTeam", *STAT_COLUMNS]
 
 
 def lagged_rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each event with the mean of its user's previous 3 and 10 values.
-
-    Users with very many events are split into weekly buckets so no single
-    task sorts a dominant user's whole history."""
+    """Each event with the mean of its user's previous 3 and 10 values."""
     events = read_table(spark, tables_dir, "events").select("event_id", "user_id", "ts", "value")
     return lagged_rolling_mean_split(events, "user_id", ["ts", "event_id"], ["value"], [3, 10])
 
 
+def account_rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account event with the mean of the account's previous 3 and 10
+    values, also where one account holds a large share of all events."""
+    events = read_table(spark, tables_dir, "account_events").select("event_id", "user_id", "ts", "value")
+    return lagged_rolling_mean_split(events, "user_id", ["ts", "event_id"], ["value"], [3, 10])
+
+
 def home_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home teams' form over their previous 3, 5 and 10 home matches."""
     return match_form(current_matches(spark, tables_dir, FORM_INPUT), sides=["home"])

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from touchline.functions.outcomes import OUTCOMES
 from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities, fit_boosted_classifier,
                                        fit_calibrated_ensemble, predict)
-from touchline.models.evaluation import cross_validate
+from touchline.models.evaluation import cross_validate, replay_seasons
 from touchline.models.prepare import assembled_arrays, one_hot_arrays, ONEHOT_SUFFIX
 from touchline.operators.features import feature_table, fixture_feature_table, numeric_feature_names
 from touchline.operators.form import DEFAULT_WINDOWS, STAT_COLUMNS
-from touchline.operators.metrics import forecast_metrics, summarize_folds
+from touchline.operators.metrics import brier_term, correct_term, forecast_metrics, log_loss_term, summarize_folds
 from touchline.operators.odds import PRICE_COLUMNS, VALUE_BOOK, value_columns, value_report
 from touchline.operators.splits import split_holdout
 from touchline.plans.common import current_matches, fixtures, market_matches
@@ -165,6 +165,34 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str,
     return metrics
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str,
+                          settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
+    """Each season forecast from earlier seasons only: forecast quality, and the
+    return of staking one unit on every outcome with a positive expected value
+    at the BW price."""
+    table = match_features(spark, tables_dir)
+    scored = replay_seasons(table, numeric_feature_names(table.columns),
+                            ["Season", "label", "FTR", *VALUE_BOOK], settings)
+    return season_returns(scored)
+
+
+def season_returns(scored: DataFrame) -> DataFrame:
+    """Per season of scored matches: their number, forecast metrics of the
+    labelled ones, and bets, wins, profit and return on stakes."""
+    labelled = F.col("label").isNotNull()
+    mean = lambda term: F.avg(F.when(labelled, term))
+    bets = [F.coalesce(labelled & (F.col(p) * F.col(price) - 1 > 0), F.lit(False)) for p, price in zip(PROBS, VALUE_BOOK)]
+    wins = [bet & (F.col("label") == k) for k, bet in enumerate(bets)]
+    number = lambda flags: sum((f.cast("long") for f in flags), F.lit(0))
+    returned = sum((F.when(won, F.col(price)).otherwise(0.0) for won, price in zip(wins, VALUE_BOOK)), F.lit(0.0))
+    return (scored.groupBy("Season")
+            .agg(F.count("*").alias("n_matches"), F.count("label").alias("n_labelled"),
+                 mean(log_loss_term()).alias("log_loss"), mean(brier_term()).alias("brier"),
+                 mean(correct_term()).alias("accuracy"), F.sum(number(bets)).alias("n_bets"),
+                 F.sum(number(wins)).alias("n_won"), F.sum(returned - number(bets)).alias("profit"))
+            .withColumn("roi", F.try_divide("profit", "n_bets")))
+
+
 def fixture_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of the latest version of every upcoming fixture."""
     results = current_matches(spark, tables_dir, FEATURE_INPUT)

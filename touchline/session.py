@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +66,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     path = os.path.join(checkpoint_root(spark), "runs",
                         f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    if not urlparse(path).scheme:
         os.makedirs(path, exist_ok=True)
     return path
