@@ -172,13 +172,14 @@ def latency_percentiles(quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[2].alias("p99"), "max_delay"))
 
 
-def distinct_matches_per_season(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (book, season of the UTC quote date): exact quote rows and a
-    HyperLogLog++ estimate of distinct matches with relative error ``rsd``."""
+def distinct_matches_per_season(quotes: DataFrame, sketch_bits: int = 15) -> DataFrame:
+    """Per (book, season of the UTC quote date): exact quote rows and an
+    estimate of distinct matches from a sketch of 2**``sketch_bits`` cells.  Its
+    relative error is about 0.5%; up to some thousand matches it hardly errs."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("match_id", sketch_bits))
     return (quotes.withColumn("Season", season_label(utc_date("quoted_at")))
             .groupBy("book_id", "Season")
-            .agg(F.count(F.lit(1)).alias("n_quotes"),
-                 F.approx_count_distinct("match_id", rsd).alias("n_matches")))
+            .agg(F.count(F.lit(1)).alias("n_quotes"), estimate.alias("n_matches")))
 
 
 def consensus_prices(closing: DataFrame) -> DataFrame:

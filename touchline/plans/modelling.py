@@ -229,6 +229,14 @@ def upcoming_scoring_job(spark: SparkSession, tables_dir: str,
     return report
 
 
+def with_monotone_fit(train: DataFrame, rows: DataFrame, score: str, target: str, out_col: str) -> DataFrame:
+    """``rows`` with the non-decreasing least-squares fit of ``target`` on
+    ``score``, learned from ``train``: linear between its points, level outside."""
+    vector = VectorAssembler(inputCols=[score], outputCol="_score")
+    fit = IsotonicRegression(featuresCol="_score", labelCol=target, predictionCol=out_col).fit(vector.transform(train))
+    return fit.transform(vector.transform(rows)).drop("_score")
+
+
 def isotonic_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-outcome monotone maps from market-average scores to outcome
     frequency, fitted on training matches and applied to held-out ones."""
@@ -241,12 +249,8 @@ def isotonic_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = split.where(F.col("is_holdout") & complete)
     scored = held.select("match_id", "s_H", "s_D", "s_A")
     for k, x in enumerate(OUTCOMES):
-        rows = train.select(F.col(f"s_{x}").alias("s"), (F.col("label") == k).cast("double").alias("y"))
-        iso = IsotonicRegression(featuresCol="s_vec", labelCol="y", predictionCol=f"f_{x}")
-        vec = VectorAssembler(inputCols=["s"], outputCol="s_vec")
-        model = iso.fit(vec.transform(rows))
-        scored = model.transform(
-            VectorAssembler(inputCols=[f"s_{x}"], outputCol="s_vec").transform(scored)).drop("s_vec")
+        rows = train.select(F.col(f"s_{x}"), (F.col("label") == k).cast("double").alias("y"))
+        scored = with_monotone_fit(rows, scored, f"s_{x}", "y", f"f_{x}")
     total = F.col("f_H") + F.col("f_D") + F.col("f_A")
     return scored.select("match_id", *[
         F.when(total > 0, F.col(f"f_{x}") / total).otherwise(F.lit(1.0 / 3)).alias(f"cal_{x}")
