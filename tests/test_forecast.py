@@ -7,11 +7,13 @@ import random
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from touchline.models.boosting import BoostingSettings
 from touchline.models.ensemble import EnsembleSettings
 from touchline.operators.form import STAT_COLUMNS
-from touchline.plans.modelling import forecast_csv
+from touchline.plans import goals
+from touchline.plans.modelling import forecast_csv, usable_matches
 from touchline.sources.columns import MissingColumnsError
 
 QUICK = EnsembleSettings(boosting=BoostingSettings(max_iter=5, min_leaf_weight=4))
@@ -48,3 +50,18 @@ def test_missing_columns_are_named(spark, tmp_path):
     path = write_season_file(tmp_path / "results.csv", left_out=("FTR", "HST"))
     with pytest.raises(MissingColumnsError, match="FTR.*HST"):
         forecast_csv(spark, path, str(tmp_path / "out"))
+
+
+def test_expected_goals_do_not_depend_on_the_season_they_forecast(spark, small_tables, tmp_path):
+    matches = usable_matches(spark, small_tables).checkpoint()
+    rows = goals.forecast_goals(matches, str(tmp_path / "a"), trees=3).orderBy("match_id").collect()
+    assert rows and all(r.exp_home_goals >= 0 and r.exp_away_goals >= 0 for r in rows)
+    errors = json.loads(next((tmp_path / "a" / "metrics_holdout").glob("*.json")).read_text())
+    known = [(r.FTHG - r.exp_home_goals) ** 2 for r in rows if r.FTHG is not None]
+    assert errors["home_squared_error"] == pytest.approx(sum(known) / len(known))
+
+    # The last match's own goals change nothing.
+    last = matches.where(F.col("Date") == matches.select(F.max("Date")).scalar()).agg(F.max("match_id")).first()[0]
+    changed = matches.withColumn("FTHG", F.when(F.col("match_id") == last, 9).otherwise(F.col("FTHG")))
+    again = goals.forecast_goals(changed, str(tmp_path / "b"), trees=3).orderBy("match_id").collect()
+    assert [(r.exp_home_goals, r.exp_away_goals) for r in again] == [(r.exp_home_goals, r.exp_away_goals) for r in rows]

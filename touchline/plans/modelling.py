@@ -47,12 +47,13 @@ def usable_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_matches(spark, tables_dir, [c for c in usable if c != KEY_COLUMN])
 
 
-def features_of(matches: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
+def features_of(matches: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
+                extra: Sequence[str] = VALUE_BOOK) -> DataFrame:
     """The feature table of cleaned matches, checkpointed in the shared folder
     so the passes of model fitting read it instead of recomputing the form
     windows, and an executor loss does not replay them."""
     checkpoint_root(matches.sparkSession)
-    return feature_table(matches, windows, extra=[c for c in VALUE_BOOK if c in matches.columns]).checkpoint()
+    return feature_table(matches, windows, extra=[c for c in extra if c in matches.columns]).checkpoint()
 
 
 def match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
