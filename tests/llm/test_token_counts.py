@@ -1,12 +1,17 @@
 """Token counts against the tokenizers library's unigram model."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from touchline.llm.token_counts import TokenCounter, Vocabulary, count_tokens, read_vocabulary
+from touchline.llm.tables import documents
+from touchline.llm.token_counts import (TokenCounter, Vocabulary, count_tokens, document_token_counts,
+                                        fitted_vocabulary, read_vocabulary)
 
 SMALL = Vocabulary((("▁", -2.0), ("a", -1.0), ("b", -1.0), ("ab", -2.0), ("▁a", -3.0), ("ba", -2.0),
                     ("abab", -4.0), ("bab", -3.0), ("é", -2.5)), byte_fallback=False)
@@ -38,6 +43,22 @@ def test_real_vocabulary_matches_the_library():
     assert [counter.of_text(t) for t in texts] == library_counts(vocabulary, texts)
 
 
+def test_documents_are_counted_with_probabilities_of_their_own_pieces(spark, small_tables):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = {r.doc_id: r.text or "" for r in documents(spark, small_tables).select("doc_id", "text").collect()}
+    cut = sentencepiece.SentencePieceProcessor(model_file=path).encode(list(texts.values()), out_type=str)
+    seen, whole = Counter(piece for pieces in cut for piece in pieces), read_vocabulary(path)
+    total = sum(seen[piece] + 1 for piece, _ in whole.pieces)
+    scored = Vocabulary(tuple((piece, math.log((seen[piece] + 1) / total)) for piece, _ in whole.pieces))
+    counts = {r.doc_id: r.n_tokens for r in document_token_counts(spark, small_tables).collect()}
+    assert counts == dict(zip(texts, library_counts(scored, list(texts.values()))))
+
+
+def test_no_texts_make_all_pieces_alike(nothing):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert len({score for _, score in fitted_vocabulary(nothing, path).pieces}) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "x"), (1, "", "x"), (None, "ab ab", None), (2, "ab " * 50_000, "x")]])
 def test_odd_rows(spark, rows):
     df = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")

@@ -5,15 +5,23 @@ up highest.  To count tokens only the best sum and its number of pieces matter,
 so one pass over a word carries these two per position.  An Aho-Corasick
 automaton lists the pieces that end at each position, longest first; of equal
 sums the one with the longest last piece stays, as in the tokenizer itself.
+
+Scores are log probabilities.  A file made for merging pairs holds the order of
+its merges instead, so its pieces get the probabilities that they have in the
+texts at hand.
 """
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +55,45 @@ def read_vocabulary(path: str) -> Vocabulary:
                       any(model.is_byte(i) for i in ids))
 
 
+def fitted_vocabulary(rows: DataFrame, path: str, text_col: str = "text") -> Vocabulary:
+    """Pieces of a SentencePiece model file, scored by how often they occur in ``rows``.
+
+    The file's own tokenizer cuts every text, and a piece's score is the log of
+    its share of all pieces.  Each counts once more than it was found, so that
+    none is impossible.
+    """
+    model, pieces = sentencepiece.SentencePieceProcessor(model_file=path), read_vocabulary(path)
+    proto = model.serialized_model_proto()
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        space, found = model.piece_to_id(SPACE), np.zeros(model.get_piece_size(), np.int64)
+        for batch in batches:
+            words = Counter()
+            for text in batch["text"]:
+                words.update(words_of(text))
+            cuts = [ids or [space] for ids in model.encode(list(words), num_threads=1)]
+            times = np.repeat(np.fromiter(words.values(), np.int64), np.fromiter(map(len, cuts), np.int64))
+            np.add.at(found, np.fromiter(chain.from_iterable(cuts), np.int64), times)
+        seen = np.flatnonzero(found)
+        yield pd.DataFrame({"piece": seen, "n": found[seen]})
+
+    counts = (rows.select(column(text_col).alias("text")).mapInPandas(counted, "piece long, n long")
+              .groupBy("piece").agg(F.sum("n").alias("n")).collect())
+    found = {model.id_to_piece(r.piece): r.n for r in counts}
+    times = [(piece, found.get(piece, 0) + 1) for piece, _ in pieces.pieces]
+    total = sum(n for _, n in times)
+    return Vocabulary(tuple((piece, math.log(n / total)) for piece, n in times), pieces.byte_fallback)
+
+
+def words_of(text: str | None) -> list[str]:
+    """A text cut before every space, without the spaces; none if it is missing or empty."""
+    if not text:
+        return []
+    words = text.replace(" ", SPACE).split(SPACE)
+    return words if words[0] else words[1:]
+
+
 class TokenCounter(dict):
     """Tokens per word, worked out when first asked for."""
 
@@ -98,13 +145,10 @@ class TokenCounter(dict):
             best[end], tokens[end], open_run[end] = total, tokens[end - 1] + width, True
 
     def of_text(self, text: str | None) -> int:
-        """Tokens of a whole text, cut before every space; 0 if it is missing or empty."""
-        if not text:
-            return 0
-        words = text.replace(" ", SPACE).split(SPACE)
+        """Tokens of a whole text; 0 if it is missing or empty."""
         if len(self) > MOST_REMEMBERED:
             self.clear()
-        return sum(map(self.__getitem__, words[1:] if not words[0] else words))
+        return sum(map(self.__getitem__, words_of(text)))
 
 
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:
@@ -128,7 +172,9 @@ def count_tokens(rows: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokens of every document with the pieces of ``piece_bpe_32k.model`` in
-    ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return count_tokens(documents(spark, tables_dir), read_vocabulary(os.path.join(folder, "piece_bpe_32k.model")))
+    """Tokens of every document for a unigram tokenizer with the pieces of
+    ``piece_bpe_32k.model``, scored by their shares in all documents.  The file
+    is in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = documents(spark, tables_dir)
+    return count_tokens(docs, fitted_vocabulary(docs, path))
