@@ -27,6 +27,20 @@ def test_leaks(spark, text, found):
     assert {(r.doc_id, r.item_id) for r in leaks(docs, items).collect()} == {(7, i) for i in found}
 
 
+@pytest.mark.parametrize("item, text, found", [
+    ("The train leaves at nine. The driver is late again today.", "Anna The train leaves at nine. The driver is late again today.", True),
+    ("Tom gives five red apples to Anna and none to Tom", "Then Maria Lopez gives five red apples to Ben and none to Maria Lopez Later", True),
+    ("Tom gives five red apples to Anna and none to Tom", "Then Maria gives five red apples to Ben and none to Peter Later", False),
+    ("Tom gives five red apples to Anna while Tom eats", "Then Maria gives five red apples to Ben while Peter eats", False),
+    ("We saw Tom give five red apples to Tom", "We saw Maria give five red apples to Maria Later", True),
+])
+def test_capitalised_words_beside_a_copy_are_not_part_of_its_names(spark, item, text, found):
+    """Made-up items and documents."""
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(7, text)], "doc_id long, text string")
+    assert leaks(docs, items).count() == found
+
+
 def test_odd_tables(spark, odd, nothing):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert leaks(odd, items).count() == leaks(nothing, items).count() == leaks(odd, items.where("false")).count() == 0

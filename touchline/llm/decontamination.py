@@ -4,7 +4,9 @@ Numbers, names and units become typed placeholders, so a question keeps its
 template when only its values change.  Windows of template tokens are matched
 by hash join.  A document leaks an item if it holds nearly all of the item's
 windows and if every value that the item repeats was replaced by one value
-throughout: the same person cannot turn into two.
+throughout: the same person cannot turn into two.  A name at either end of an
+item may have run together with a capitalised word beside the copy; that word
+is not part of the value.
 
 Capitals mark names only in text that has both cases.  So items are looked for
 as written and in lower case, which is how texts all in capitals are read.
@@ -136,17 +138,34 @@ def in_both_cases(items: DataFrame, item_id_col: str, item_text_col: str) -> Dat
 def inconsistent_pairs(matched: DataFrame, rows: DataFrame, items: DataFrame, id_col: str, text_col: str,
                        item_id_col: str, item_text_col: str, words: int) -> DataFrame:
     """Pairs in which one value of the item stands for several in the document."""
-    aligned = (matched.select("_doc", "_item", F.explode(F.sequence(F.lit(0), F.lit(words - 1))).alias("_k"), "_p", "_q")
-               .select("_doc", "_item", (F.col("_p") + F.col("_k")).alias("_p"), (F.col("_q") + F.col("_k")).alias("_q"))
+    last = (F.col("_n") + (words - 2)).alias("_last")
+    aligned = (matched.select("_doc", "_item", last, F.explode(F.sequence(F.lit(0), F.lit(words - 1))).alias("_k"), "_p", "_q")
+               .select("_doc", "_item", "_last", (F.col("_p") + F.col("_k")).alias("_p"), (F.col("_q") + F.col("_k")).alias("_q"))
                .distinct())
     item_values = broadcast_if_small(values(items, item_id_col, item_text_col, ("_item", "_p", "_value")))
     suspects = broadcast_if_small(matched.select(F.col("_doc").alias("_suspect")).distinct())
     reread = rows.select(column(id_col).alias(id_col), column(text_col).alias(text_col)).join(suspects, column(id_col) == F.col("_suspect"), "left_semi")
     doc_values = values(reread, id_col, text_col, ("_doc", "_q", "_other"))
+    at_start, at_end = F.col("_p") == 0, F.col("_p") == F.col("_last")
+    inside = F.when(~at_start & ~at_end, F.col("_other"))
     return (aligned.join(item_values, ["_item", "_p"]).join(doc_values, ["_doc", "_q"])
             .groupBy("_doc", "_item", "_value")
-            .agg(F.min("_other").alias("_least"), F.max("_other").alias("_most"))
-            .where("_least <> _most").select("_doc", "_item").distinct())
+            .agg(F.min(inside).alias("_least"), F.max(inside).alias("_most"),
+                 F.max(F.when(at_start, F.col("_other"))).alias("_start"), F.max(F.when(at_end, F.col("_other"))).alias("_end"))
+            .where((F.col("_least") != F.col("_most")) | ~ends_agree(*map(F.col, ("_least", "_start", "_end"))))
+            .select("_doc", "_item").distinct())
+
+
+def ends_agree(inside: Column, start: Column, end: Column) -> Column:
+    """Whether a copy's first value ends with, and its last begins with, the
+    value ``inside`` it, or with a common one if there is none; NULL is no value."""
+    space = F.lit(" ")
+    first, last = F.split(start, " "), F.split(end, " ")
+    shared = F.exists(F.sequence(F.lit(1), F.least(F.size(first), F.size(last))),
+                      lambda n: F.slice(first, -n, n) == F.slice(last, F.lit(1), n))
+    return F.when(inside.isNull(), start.isNull() | end.isNull() | shared).otherwise(
+        F.coalesce(F.concat(space, start).endswith(F.concat(space, inside)), F.lit(True))
+        & F.coalesce(F.concat(end, space).startswith(F.concat(inside, space)), F.lit(True)))
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
