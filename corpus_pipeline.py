@@ -17,11 +17,17 @@ from touchline.llm.tables import documents, settled, without_ids
 from touchline.session import run_folder
 from touchline.sources.tables import read_table
 
+# As the language model sees letters: all characters beyond the basic plane count.
+LETTER = r"[\p{L}\x{10000}-\x{10FFFF}]"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which the model, learned from those with a ``lang``, finds a
-    language; texts that are missing or have no letter go."""
+    language; texts that are missing or have no letter go.  If no document has a
+    ``lang``, all others stay."""
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     found = language.language_of(F.col("text"), model).getField("lang_pred")
     return docs.where(found != language.UNDETERMINED)
 

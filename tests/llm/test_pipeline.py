@@ -1,5 +1,7 @@
 """The corpus pipeline over a small folder of tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -24,3 +26,9 @@ def test_empty_documents(spark, tmp_path, nothing):
     nothing.select(nothing.columns[:5]).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_stay_when_no_document_has_a_language(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept, labelled = (corpus_pipeline.known_language(spark, docs, "").select("text").collect() for docs in (unlabelled, odd))
+    assert sorted(kept) == sorted(labelled) != []
