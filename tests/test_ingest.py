@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from touchline.operators.feed import normalized_quotes
+from touchline.operators.feed import normalized_quotes, utc_date
 from touchline.plans import feed, ingest
 from touchline.sources.keyed import LatestByKeyTable
 from touchline.sources.tables import QUOTES, RESULTS, current_results, read_table
@@ -24,6 +24,18 @@ def test_daily_upsert_equals_latest_per_key(spark, odd_tables):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_merging_days_one_by_one_equals_one_merge(spark, odd_tables, tmp_path):
+    raw, day = read_table(spark, odd_tables, RESULTS), utc_date("ingested_at")
+    days = sorted(r[0] for r in raw.select(day).where(day.isNotNull()).distinct().collect())[-4:]
+    daily, whole = (LatestByKeyTable(str(tmp_path / name)) for name in ("daily", "whole"))
+    for d in days:
+        daily.merge(raw.where(day == F.lit(d)))
+    whole.merge(raw.where(day >= F.lit(days[0])))
+    got, want = (table.read(spark).select(*raw.columns) for table in (daily, whole))
+    assert len(days) == 4 and got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_stream_ingest_equals_latest_per_key(spark, odd_tables):
     raw = read_table(spark, odd_tables, RESULTS)
     want = current_results(raw).select(*raw.columns)
