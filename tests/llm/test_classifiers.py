@@ -57,6 +57,18 @@ def test_toxicity_of_unseen_texts(labelled, odd, nothing):
     assert odd.select(toxicity.toxicity_of(F.col("text"), toxicity.fit_toxicity(odd)).alias("s")).where("s < 0.5").count() == 11
 
 
+def test_labels_find_their_texts_without_moving_them(spark, labelled, odd):
+    texts, labels = labelled.drop("toxic"), labelled.select("doc_id", "toxic")
+    found = toxicity.with_labels(texts, labels.union(labels), most_labelled=10_000)
+    assert sorted(found.collect()) == sorted(labelled.select("doc_id", "text", "toxic").collect())
+    few = toxicity.with_labels(texts, labels, most_labelled=50)
+    assert few.count() == few.distinct().count() == 50
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    assert "text" in plan and few._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 0
+    # Rows without an id have no label; both rows of a repeated document keep theirs.
+    assert toxicity.with_labels(odd, odd.select("doc_id", "toxic")).count() == 10
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p><article>";</script></head><body>
 <header><h1>My site</h1></header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
 <article><h1>Head &amp; line</h1><p>First <b>bo</b>ld part.<br>Next<!-- hidden --> line.</p><div class='ad'>Buy now</div>

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import column, documents
+from touchline.llm.tables import column, documents, settled
 from touchline.sources.tables import read_table
 
 # Words for groups of people; each is swapped for the next in its line.
@@ -75,8 +75,11 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
                  most_labelled: int = MOST_LABELLED) -> ToxicityModel:
     """Learn from at most ``most_labelled`` rows with a 0 or 1 in ``label_col``.
 
-    Without any labelled row every score is one half.  Executors turn texts into
-    word hashes; only those reach the driver.
+    Without any labelled row every score is one half.  A missing text counts as
+    one without words, a repeated row as often as it stands there, and other
+    columns are ignored, whatever their names.  Executors turn texts into word
+    hashes; only those reach the driver.  Of these hashes the ``MOST_WEIGHTS``
+    that lean most clearly to either side carry weight.
     """
     known = labelled.where(column(label_col).isin(0, 1) & column(id_col).isNotNull())
     known = known.select(column(id_col).cast("string").alias("id"), column(text_col).alias("text"),
@@ -154,10 +157,29 @@ def held_out(id_col: Column) -> Column:
     return F.crc32(id_col.cast("string")) % 5 == 0
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "toxic", most_labelled: int = MOST_LABELLED) -> DataFrame:
+    """Id, text and label of documents that ``labels`` marks with 0 or 1, at most
+    ``most_labelled`` of them: those with the lowest id hashes.
+
+    The rows are chosen by their ids alone.  The short list then travels to the
+    texts, which stay where they are.
+    """
+    known = (labels.where(column(label_col).isin(0, 1)).select(column(id_col).alias("_id"), column(label_col).alias("_label"))
+             .join(docs.select(column(id_col).alias("_doc")).distinct(), F.col("_id") == F.col("_doc"), "left_semi").distinct())
+    place = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    # Half as many again as are wanted, so that sorting never gathers all labelled ids.
+    known = settled(known.withColumn("_place", place))
+    near = known.where(F.col("_place") <= (1.5 * most_labelled + 100) / max(1, known.count()))
+    picked = near.orderBy("_place", "_id", "_label").limit(most_labelled).select("_id", "_label")
+    texts = docs.select(column(id_col).alias(id_col), column(text_col).alias(text_col))
+    return texts.join(F.broadcast(picked), column(id_col) == F.col("_id")).select(
+        column(id_col), column(text_col), F.col("_label").alias(label_col))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones."""
     docs = documents(spark, tables_dir)
-    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(with_labels(docs, read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
