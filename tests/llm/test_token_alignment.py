@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 from hashlib import sha256
+from itertools import accumulate
 
 import pytest
 import sentencepiece
@@ -39,7 +40,7 @@ def straight(texts, folder):
                    else second.id_to_piece(i).replace("▁", " ").encode() for i in b]
         if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
             continue
-        ends = [{sum(map(len, of[:i + 1])): i + 1 for i in range(len(of))} for of in (a_bytes, b_bytes)]
+        ends = [{end: i + 1 for i, end in enumerate(accumulate(map(len, of)))} for of in (a_bytes, b_bytes)]
         i = j = 0
         for end in sorted(set(ends[0]) & set(ends[1])):
             groups[-1].append((a[i:ends[0][end]], b[j:ends[1][end]]))

@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -70,7 +69,7 @@ class Aligner:
     """Aligned pieces of text, each worked out when first seen.
 
     Per piece: tokens of both kinds, groups and links, the groups as text, and
-    its distinct pairs of linked ids with their numbers.
+    the pair of ids of every link.
     """
 
     def __init__(self, tokenizers: Tokenizers) -> None:
@@ -87,7 +86,7 @@ class Aligner:
     def forget(self) -> None:
         none = np.zeros(0, np.int64)
         self.known, self.groups, self.exact = {}, [], []
-        self.measures, self.starts, self.pairs, self.times = none.reshape(0, 4), np.zeros(1, np.int64), none, none
+        self.measures, self.starts, self.pairs = none.reshape(0, 4), np.zeros(1, np.int64), none
 
     def pieces_of(self, text: str) -> list[str]:
         return [" " + text] if self.whole else PIECES.split(" " + text)
@@ -97,35 +96,36 @@ class Aligner:
         new = [p for p in dict.fromkeys(pieces) if p not in self.known]
         if not new:
             return
-        measures, links = [], []
-        cuts = zip(new, self.first.encode_ordinary_batch(new, num_threads=1), self.second.encode([p[1:] for p in new], num_threads=1))
-        for piece, a, b in cuts:
+        measures, pairs = [], []
+        for piece, b in zip(new, self.second.encode([p[1:] for p in new], num_threads=1)):
             self.known[piece] = len(self.known)
+            a = self.first.encode_ordinary(piece)
             # The second tokenizer gives nothing, not even its space, for an empty text.
             b = b or [self.second.piece_to_id(SPACE)]
             left, right = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
             self.exact.append(b"".join(left) == piece.encode("utf-8", "surrogatepass") == b"".join(right))
-            groups = list(groups_of(a, b, list(map(len, left)), list(map(len, right)))) if self.exact[-1] else []
-            self.groups.append(";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups]))
-            links.append(Counter(i << ID_BITS | j for x, y in groups for i in x for j in y))
-            measures.append((len(a), len(b), len(groups), links[-1].total()))
+            groups, before = [], len(pairs)
+            for x, y in groups_of(a, b, left, right) if self.exact[-1] else ():
+                groups.append(f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else ",".join(map(str, x)) + "|" + ",".join(map(str, y)))
+                pairs += [i << ID_BITS | j for i in x for j in y]
+            self.groups.append(";".join(groups))
+            measures.append((len(a), len(b), len(groups), len(pairs) - before))
         self.measures = np.concatenate([self.measures, np.array(measures, np.int64)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(found) for found in links])])
-        self.pairs = np.concatenate([self.pairs, np.fromiter(chain.from_iterable(links), np.int64)])
-        self.times = np.concatenate([self.times, np.fromiter(chain.from_iterable(found.values() for found in links), np.int64)])
+        self.starts = np.concatenate([[0], np.cumsum(self.measures[:, 3])])
+        self.pairs = np.concatenate([self.pairs, np.array(pairs, np.int64)])
 
 
-def groups_of(a: list[int], b: list[int], width_a: list[int], width_b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
+def groups_of(a: list[int], b: list[int], left: list[bytes], right: list[bytes]) -> Iterator[tuple[list[int], list[int]]]:
     """Ids of both kinds between places where tokens of both end, given their bytes."""
-    i = j = end_a = end_b = 0
+    i = j = 0
     while i < len(a):
-        from_i, from_j = i, j
-        end_a, end_b, i, j = end_a + width_a[i], end_b + width_b[j], i + 1, j + 1
-        while end_a != end_b:
-            if end_a < end_b:
-                end_a, i = end_a + width_a[i], i + 1
+        from_i, from_j, ahead = i, j, len(left[i]) - len(right[j])
+        i, j = i + 1, j + 1
+        while ahead:
+            if ahead < 0:
+                ahead, i = ahead + len(left[i]), i + 1
             else:
-                end_b, j = end_b + width_b[j], j + 1
+                ahead, j = ahead - len(right[j]), j + 1
         yield a[from_i:i], b[from_j:j]
 
 
@@ -156,7 +156,7 @@ def aligned(texts: list[str], aligner: Aligner) -> pd.DataFrame:
     np.add.at(sums, row, aligner.measures[piece] * times[:, None])
     start, size = aligner.starts[piece], np.diff(aligner.starts)[piece]
     place = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    row, pairs, times = summed(np.repeat(row, size), aligner.pairs[place], aligner.times[place] * np.repeat(times, size))
+    row, pairs, times = summed(np.repeat(row, size), aligner.pairs[place], np.repeat(times, size))
     ends = np.searchsorted(row, np.arange(1, len(at)))
     return pd.DataFrame(dict(zip(MEASURES, sums.T))).assign(
         groups_sha256=digests, pairs=np.split(pairs, ends), times=np.split(times, ends))
