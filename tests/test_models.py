@@ -57,6 +57,26 @@ def test_boosting_learns_what_single_columns_do_not_tell():
     assert np.allclose(p.sum(axis=1), 1)
 
 
+@pytest.mark.parametrize("belongs", ["large", "small", "neither"])
+def test_splits_learn_where_missing_values_belong(belongs):
+    """Made-up rows: the label tells large from small values; missing ones go with
+    either, or have a label of their own."""
+    draw = np.random.default_rng(4)
+    x = np.hstack([draw.normal(size=(3000, 1)), draw.normal(size=(3000, 2))])
+    label = (x[:, 0] > 0).astype(int)
+    x[draw.random(3000) < 0.3, 0] = np.nan
+    label[np.isnan(x[:, 0])] = {"small": 0, "large": 1, "neither": 2}[belongs]
+    settings = BoostingSettings(max_iter=60, min_leaf_weight=4)
+    p = grow_booster(x[:2000], label[:2000], 3, settings).probabilities(x[2000:])
+    assert (p.argmax(axis=1) == label[2000:]).mean() > 0.97
+
+
+def test_missing_values_that_training_never_showed_go_with_most_rows():
+    x = np.arange(1000.0)[:, None] % 100
+    booster = grow_booster(x, (x[:, 0] >= 80).astype(int), 2, BoostingSettings(max_iter=60, max_depth=1, min_leaf_weight=1))
+    assert booster.probabilities(np.array([[np.nan]]))[0, 0] > 0.9
+
+
 def test_boosting_without_a_useful_column_gives_class_shares():
     booster = grow_booster(np.ones((90, 2)), np.repeat([0, 1, 2], 30), 3, BoostingSettings(max_iter=5))
     assert np.allclose(booster.probabilities(np.zeros((1, 2))), 1 / 3)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators.features import CATEGORY_COLUMNS, PASSTHROUGH_COLUMNS
 
-# Stand-in for a missing feature inside the model.  Trees cannot take NULL;
-# a value far below every real feature lets a split send missing rows their
-# own way.  The feature table itself keeps its NULLs.
+# Stand-in for a missing feature in models that cannot take NULL: a value far
+# below every real feature lets a split send missing rows their own way.  The
+# feature table itself keeps its NULLs.
 MISSING_VALUE = -1.0e9
 SCALED_SUFFIX = "__s"
 ONEHOT_SUFFIX = "__oh"
@@ -74,11 +74,12 @@ def fit_encoders(train: DataFrame, categories: Sequence[str] = CATEGORY_COLUMNS)
 def preparation_stages(train: DataFrame, numeric: Sequence[str],
                        categories: Sequence[str] = CATEGORY_COLUMNS,
                        passthrough: Sequence[str] = PASSTHROUGH_COLUMNS,
-                       features_col: str = "features") -> list:
+                       features_col: str = "features", fill_missing: bool = True) -> list:
     """Fitted stages turning feature-table rows into one feature vector:
-    scaled numerics (missing filled), one-hot blocks, passthrough columns."""
+    scaled numerics, one-hot blocks, passthrough columns.  Missing numerics become
+    a very low value or, without ``fill_missing``, NaN."""
     divisors = fit_divisors(train, numeric)
-    scaler = SQLTransformer(statement=scaling_statement(divisors, fill_missing=True))
+    scaler = SQLTransformer(statement=scaling_statement(divisors, fill_missing))
     encoders = fit_encoders(train, categories)
     assembler = VectorAssembler(
         inputCols=[c + SCALED_SUFFIX for c in numeric] + [c + ONEHOT_SUFFIX for c in categories]
