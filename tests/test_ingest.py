@@ -84,3 +84,14 @@ def test_streams_go_on_after_a_stop(spark, odd_tables, tmp_path):
     jobs.start_feed_ingest(spark, source, target, checkpoint, quotes.schema).awaitTermination()
     streamed = spark.read.parquet(target)
     assert streamed.count() == quotes.select("quote_id").distinct().count()
+
+
+def test_quotes_without_a_time_are_not_doubled(spark, tmp_path):
+    """Made-up quotes, one of them without a time, delivered twice."""
+    rows = spark.createDataFrame([(1, "h", "2024-01-05 10:00:00"), (2, "D", None), (3, "a", "2024-01-06 10:00:00")],
+                                 "quote_id long, selection string, at string")
+    rows = rows.select("quote_id", "selection", F.col("at").cast("timestamp").alias("quoted_at"))
+    for _ in range(2):
+        jobs.append_new_quotes(rows, str(tmp_path / "quotes"))
+    stored = spark.read.parquet(str(tmp_path / "quotes"))
+    assert _rows(stored.select("quote_id", "selection")) == [(1, "H"), (2, "D"), (3, "A")]

@@ -43,6 +43,13 @@ def match_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_form(current_matches(spark, tables_dir, FORM_INPUT), windows=[3])
 
 
+def multi_window_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both teams' venue form over 3, 5 and 10 matches beside the match's keys and
+    the constant home advantage."""
+    return match_form(current_matches(spark, tables_dir, FORM_INPUT), keep=["match_id", "Date", "HomeTeam", "AwayTeam"]).withColumn(
+        "HomeAdvantage", F.lit(1.0))
+
+
 def value_slice_latest_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-season matches where BW prices exceed fair market value, with
     both teams' recent venue goal form (form uses every earlier season)."""
