@@ -69,7 +69,7 @@ def test_probabilities_add_up_to_one(spark, sentences, monkeypatch, item_share,
     words = [bytes(r.word).decode() for r in counts.collect()]
     unseen = ["zz" + e.decode() for e in model.words.endings] + ["zz?!"]
     found = cn.score_texts(spark.createDataFrame(list(enumerate(words + unseen)), "doc_id long, text string"), model, counts).collect()
-    ends = {w: model.follows[model.classes[model.words.places([w.encode()])[1][0]], 0] + model.emits[0] for w in words + unseen}
+    ends = {w: model.follows[model.classes[model.words.places([w.encode()], model.words.finder())[1][0]], 0] + model.emits[0] for w in words + unseen}
     total = sum(10 ** (r.score - (ends[w] if w else 0)) for r, w in zip(sorted(found), words + unseen))
     assert total == pytest.approx(1)
     assert np.allclose((10 ** model.follows).sum(axis=1), 1)

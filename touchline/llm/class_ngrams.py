@@ -32,10 +32,11 @@ ENDING_BYTES = 2
 ITEM_SHARE = 2e-5
 # Least share that makes a word's count known to all tasks: at most 500,000 words.
 LISTED_SHARE = 2e-6
-CLASSES, TURNS = 64, 12
-EXCHANGE_PARTS = 32
+CLASSES, TURNS = 64, 8
+EXCHANGE_PARTS = 8
 UNSEEN = 0.1
-TOKENS_AT_ONCE = 2_000_000
+# What a task holds at once: characters of texts, words with their counts, and neighbouring items.
+CHARS_AT_ONCE, COUNTS_AT_ONCE, PAIRS_AT_ONCE = 1_000_000, 200_000, 1_000_000
 NEIGHBOUR = ["item", "before", "other", "n"]
 
 
@@ -47,7 +48,7 @@ def words_of(text: str | None) -> list[bytes]:
 def flat_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes], np.ndarray]]:
     """Some rows at a time with all their words and the number of each row's."""
     for batch in batches:
-        ends = np.cumsum([len(t or "") for t in batch["text"]]) // (5 * TOKENS_AT_ONCE)
+        ends = np.cumsum([len(t or "") for t in batch["text"]]) // CHARS_AT_ONCE
         for _, part in batch.groupby(ends, sort=False):
             texts = [words_of(t) for t in part["text"]]
             yield part, [w for words in texts for w in words], np.array([len(words) for words in texts], np.int64)
@@ -59,7 +60,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         found = Counter()
         for _, words, _ in flat_texts(batches):
             found.update(words)
-            if len(found) > TOKENS_AT_ONCE // 4:
+            if len(found) > COUNTS_AT_ONCE:
                 yield pd.DataFrame(found.items(), columns=["word", "n"])
                 found.clear()
         yield pd.DataFrame(found.items(), columns=["word", "n"])
@@ -93,9 +94,12 @@ class Words:
     sizes: np.ndarray
     unseen: np.ndarray
 
-    def places(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def finder(self) -> Places:
+        return Places(self.listed, self.endings, len(self.sizes) - 1)
+
+    def places(self, words: list[bytes], finder: Places) -> tuple[np.ndarray, np.ndarray]:
         """Place in the list, below zero if not listed, and item of each word."""
-        at = np.fromiter(map(Places(self.listed, self.endings, len(self.sizes) - 1).__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(finder.__getitem__, words), np.int64, len(words))
         return at, np.where(at >= 0, self.items[np.maximum(at, 0)], -1 - at)
 
 
@@ -132,12 +136,20 @@ def neighbours(texts: DataFrame, words: Words) -> DataFrame:
     ``before`` (whether it comes first) and the ``other``.  All of an item are in one part."""
     many = len(words.sizes)
 
+    def summed(found: list[np.ndarray]) -> pd.DataFrame:
+        pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+        return pd.DataFrame({"a": pairs // many, "b": pairs % many, "n": n})
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder, found = words.finder(), []
         for _, flat, _ in flat_texts(batches):
             # Every text ends with the item that also stands before the first word.
-            items = np.concatenate([[0], words.places(flat)[1]])
-            pairs, n = np.unique(items[:-1] * many + items[1:], return_counts=True)
-            yield pd.DataFrame({"a": pairs // many, "b": pairs % many, "n": n})
+            items = np.concatenate([[0], words.places(flat, finder)[1]])
+            found.append(items[:-1] * many + items[1:])
+            if sum(map(len, found)) > PAIRS_AT_ONCE:
+                yield summed(found)
+                found = []
+        yield summed(found)
 
     pairs = texts.mapInPandas(counted, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     both = F.explode(F.array(F.struct(F.col("a").alias("item"), F.lit(1).alias("before"), F.col("b").alias("other")),
@@ -178,9 +190,10 @@ def class_pairs(near: DataFrame, classes: np.ndarray) -> np.ndarray:
             found += np.bincount(a[some] * CLASSES + c[some], b["n"].to_numpy()[some], len(found))
         yield pd.DataFrame({"pair": np.flatnonzero(found), "n": found[found > 0]})
 
+    # A few thousand numbers from each of the few parts.
     pairs = np.zeros(CLASSES * CLASSES)
-    for r in near.mapInPandas(counted, "pair int, n double").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        pairs[r.pair] = r.n
+    for pair, n in near.mapInPandas(counted, "pair int, n double").collect():
+        pairs[pair] += n
     return pairs.reshape(CLASSES, CLASSES)
 
 
@@ -260,8 +273,9 @@ def score_texts(rows: DataFrame, model: ClassModel, counts: DataFrame, id_col: s
     is_word = np.arange(len(words.sizes)) < len(words.sizes) - 1 - len(words.endings)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder = words.finder()
         for part, flat, lengths in flat_texts(batches):
-            at, items = words.places(flat)
+            at, items = words.places(flat, finder)
             row, classes, listed = np.repeat(np.arange(len(part)), lengths), model.classes[items], at >= 0
             count = words.counts[np.maximum(at, 0)]
             score = model.follows[np.concatenate([[0], classes[:-1]]), classes] + model.emits[items]
