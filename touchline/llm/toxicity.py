@@ -85,8 +85,11 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     known = known.select(column(id_col).cast("string").alias("id"), column(text_col).alias("text"),
                          column(label_col).cast("int").alias("label"))
     picked = known.select(F.col("id").alias("_picked")).orderBy(F.xxhash64("_picked"), "_picked").limit(most_labelled)
-    texts = known.join(F.broadcast(picked.distinct()), F.col("id") == F.col("_picked"), "left_semi")
+    return learned(known.join(F.broadcast(picked.distinct()), F.col("id") == F.col("_picked"), "left_semi"))
 
+
+def learned(texts: DataFrame) -> ToxicityModel:
+    """The model of ``texts``: columns id, text and label, few enough for the driver to hold their words."""
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch.id, "label": batch.label,
@@ -171,7 +174,7 @@ def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     # Half as many again as are wanted, so that sorting never gathers all labelled ids.
     known = settled(known.withColumn("_place", place))
     near = known.where(F.col("_place") <= (1.5 * most_labelled + 100) / max(1, known.count()))
-    picked = near.orderBy("_place", "_id", "_label").limit(most_labelled).select("_id", "_label")
+    picked = settled(near.orderBy("_place", "_id", "_label").limit(most_labelled).select("_id", "_label"))
     texts = docs.select(column(id_col).alias(id_col), column(text_col).alias(text_col))
     return texts.join(F.broadcast(picked), column(id_col) == F.col("_id")).select(
         column(id_col), column(text_col), F.col("_label").alias(label_col))
@@ -180,6 +183,7 @@ def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones."""
     docs = documents(spark, tables_dir)
-    model = fit_toxicity(with_labels(docs, read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))))
+    labelled = with_labels(docs, read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))))
+    model = learned(labelled.select(F.col("doc_id").cast("string").alias("id"), "text", F.col("toxic").cast("int").alias("label")))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
