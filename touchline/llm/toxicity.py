@@ -8,6 +8,7 @@ Naming a group then neither raises nor lowers a score by itself.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -131,14 +132,16 @@ def _fit(texts: list[np.ndarray], swapped: list[np.ndarray], y: np.ndarray) -> T
         norm = x.T @ (x @ norm)
         size = np.linalg.norm(norm)
         norm /= max(size, 1e-9)
-    step = 1 / (size / 4 + n / 4 + SWAP_PENALTY * 2 * max(len(gap), 1))
+    step = float(1 / (size / 4 + n / 4 + SWAP_PENALTY * 2 * max(len(gap), 1)))
+    # Single precision throughout; one wider number would copy the whole of x at every step.
+    y = y.astype(np.float32)
     for _ in range(STEPS):
-        error = 1 / (1 + np.exp(-(x @ ahead + bias))) - y
+        error = 1 / (1 + np.exp(-(x @ ahead + np.float32(bias)))) - y
         slope = x.T @ error + SWAP_PENALTY * gap.T @ (gap @ ahead)
         moved = ahead - step * slope
         nxt = np.sign(moved) * np.maximum(np.abs(moved) - step * SPARSITY, 0)
         bias -= float(error.mean()) * 4
-        faster = (1 + np.sqrt(1 + 4 * momentum ** 2)) / 2
+        faster = (1 + math.sqrt(1 + 4 * momentum ** 2)) / 2
         ahead, w, momentum = nxt + (momentum - 1) / faster * (nxt - w), nxt, faster
     weights = np.zeros(FEATURES, np.float32)
     weights[chosen] = w
