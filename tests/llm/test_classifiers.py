@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,17 @@ def test_languages_of_unseen_texts(labelled, odd, nothing):
     assert language.fit_languages(odd).languages == ["de", "en"]
 
 
+def test_only_letters_tell_a_language():
+    assert [language.ngram_profile(t) is None for t in ("🙂🙂", "12 ½ €", "🙂 é", "𠀀", "𝒜")] == [True, True, False, False, False]
+
+
+def test_ridge_over_rows_and_columns():
+    draws = np.random.default_rng(1)
+    for shape in ((30, 8), (8, 30)):
+        x, y = draws.normal(size=shape), draws.normal(size=(shape[0], 3))
+        assert np.allclose(x.T @ (x @ language.ridge(x, y) - y) + language.PENALTY * language.ridge(x, y), 0)
+
+
 def test_codewords_differ():
     for n in (2, 4, 5, 9):
         assert len({tuple(row) for row in language.codewords(n)}) == n
@@ -92,3 +104,32 @@ def test_articles(spark, nothing):
     ("<nav>menu<article><p>Text", "Text"), ("<p>" * 50_000 + "word " * 120_000, "word " * 119_999 + "word"), (None, "")])
 def test_broken_pages(html, text):
     assert article_text.extract_text(html) == text
+
+
+LINE = "word " * 29 + "word"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<article><p>{LINE}</p><ul>{'<li>one</li>' * 9}</ul></article>", LINE + " one" * 9),
+    (f"<article><p>{LINE}</p><table>{'<tr><td>1</td></tr>' * 9}</table></article><p>Next", LINE + " 1" * 9),
+    (f"<div class='content no-sidebar has-comments'><p>{LINE}</p></div><div class='site-footer'>Us</div>", LINE),
+    (f"<form id=page><nav>menu</nav><div><p>{LINE}</p></div><div class='left sidebar'>Side</div></form>", LINE),
+    (f"<article><p>{LINE}</p><section id=comments><article>{LINE}</article></section></article>", LINE),
+    (f"<article><p>{LINE}</p><article><p>I disagree</p></article><p>End</p></article>", LINE + " End"),
+    (f"<main><article><p>{LINE}</p></article><section><article><p>A teaser to read</p></article></section></main>", LINE),
+    (f"<main><h1>Head</h1><p>{LINE}</p><div class=comments><article>No</article></div></main>", "Head " + LINE),
+])
+def test_ordinary_pages(html, text):
+    """Made-up pages of common layouts."""
+    assert article_text.extract_text(html) == text
+
+
+def test_best_stretch_against_all_stretches():
+    draw = random.Random(3)
+    for _ in range(200):
+        page = "".join(draw.choice(["<p>", "</p>", "<ul>", "<li>", "a ", "b c ", "d e f g ", "<b>"]) for _ in range(20))
+        weigh = lambda kind, text: article_text.default_weight(kind) * (len(text.split()) if kind[0] == ":" else 1)
+        found = [(weigh(kind, text), text) for kind, text, _ in article_text.parts(page)]
+        best = max((sum(w for w, _ in found[i:j]), -i, j) for i in range(len(found) + 1) for j in range(i, len(found) + 1))
+        expected = " ".join("".join(t for _, t in found[-best[1]:best[2]]).split()) if best[0] > 0 else ""
+        assert article_text.extract_text(page) == expected

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,7 +42,10 @@ cookie cookies consent notice notices alert popup modal newsletter subscribe sig
 comment comments respond replies disqus related recommended share sharing social widget
 search complementary contentinfo
 """.split())
+# Names that begin so tell what an element goes with, not what it is: no-sidebar, has-comments.
+ABOUT_OTHERS = frozenset("no not has with without hide category tag".split())
 ARTICLE = frozenset(("article", "main"))
+ARTICLE_END = "/article"
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Tags that do not end a word.
 INLINE = frozenset("""
@@ -48,52 +53,94 @@ a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark
 span strike strong sub sup time tt u var wbr
 """.split())
 
-WORD_WEIGHT, TAG_WEIGHT, MOST_WEIGHT = 1.0, -2.0, 5.0
+WORD_WEIGHT, TAG_WEIGHT, MOST_WEIGHT, LEAST_INSIDE = 1.0, -2.0, 5.0, 0.1
 # Labelled pages to learn from, at most: those with the lowest id hashes.
 MOST_LABELLED = 5_000
 PRIOR_COUNT = 20.0
 
 
-def parts(page: str) -> Iterator[tuple[str, str, bool]]:
+class Tag(NamedTuple):
+    """A stretch of markup; comments and elements that are never shown have no name."""
+
+    start: int
+    end: int
+    name: str | None = None
+    closing: bool = False
+    attributes: str = ""
+
+
+def tags_of(page: str) -> list[Tag]:
+    tags, at = [], 0
+    while tag := MARKUP.search(page, at):
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name in RAW and not tag[1]:
+            end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.IGNORECASE).search(page, at)
+            at, name = end.end() if end else len(page), ""
+        tags.append(Tag(tag.start(), at, name, bool(tag[1]), tag[3]) if name else Tag(tag.start(), at))
+    return tags
+
+
+def closing_tags(tags: list[Tag]) -> dict[int, int]:
+    """The place of the last tag of each element that is closed, by that of its first."""
+    opened, closed = defaultdict(list), {}
+    for i, tag in enumerate(tags):
+        if tag.closing and opened[tag.name]:
+            closed[opened[tag.name].pop()] = i
+        elif tag.name and not tag.closing:
+            opened[tag.name].append(i)
+    return closed
+
+
+def parts(page: str) -> list[tuple[str, str, bool]]:
     """(kind, text, inside) of each tag and stretch of text outside of asides.
 
     A tag's kind is its name, with a slash if it ends an element, and its text
     a space unless the tag is inline.  A text's kind is the name of the block
-    around it after a colon.  ``inside`` tells whether an article element is open.
+    around it after a colon.  ``inside`` tells whether an article element is
+    open, or a main element on pages without articles.
     """
-    at, aside, depth, articles, block = 0, "", 0, 0, "body"
-    while at <= len(page):
-        tag = MARKUP.search(page, at)
-        if not aside and (text := page[at:tag.start() if tag else len(page)]):
+    tags = tags_of(page)
+    closed = closing_tags(tags)
+    found = list(_parts(page, tags, closed, "article"))
+    if not any(inside for *_, inside in found) and any(tag.name == "main" for tag in tags):
+        return list(_parts(page, tags, closed, "main"))
+    return found
+
+
+def _parts(page: str, tags: list[Tag], closed: dict[int, int], marker: str) -> Iterator[tuple[str, str, bool]]:
+    # Characters shown before each tag, to tell how much an element holds.
+    shown = list(accumulate((tag.start - last.end for last, tag in zip([Tag(0, 0), *tags], tags)), initial=0))
+    i, at, articles, block, paragraphs = 0, 0, 0, "body", False
+    while i <= len(tags):
+        tag = tags[i] if i < len(tags) else Tag(len(page), len(page))
+        if text := page[at:tag.start]:
             yield ":" + block, html.unescape(text), articles > 0
-        if tag is None:
-            return
-        at = tag.end()
-        if tag[2] is None:
-            continue
-        closing, name = bool(tag[1]), tag[2].lower()
-        if name in RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            paragraphs |= articles > 0 and block == "p" and not text.isspace()
+        at, i, name = tag.end, i + 1, tag.name
+        if name is None:
             continue
-        if aside:
-            # An aside that is never closed ends where an article begins.
-            if name == aside:
-                depth += -1 if closing else 1
-            if depth == 0 or name in ARTICLE and not closing:
-                aside = ""
-            if depth == 0 or name not in ARTICLE:
+        if not tag.closing and name not in VOID:
+            last = closed.get(i - 1, len(tags))
+            # A form around most of the page is no aside, an article below another's paragraphs is a comment.
+            wraps = name == "form" and 2 * (shown[last] - shown[i]) > shown[-1]
+            if not wraps and _is_aside(name, tag.attributes, articles > 0) or name == marker and paragraphs and last < len(tags):
+                yield name, " ", articles > 0
+                if last == len(tags):
+                    # An aside that is never closed ends where an article begins.
+                    last = next((k for k in range(i, len(tags)) if tags[k].name in ARTICLE and not tags[k].closing), last)
+                    i, at = last, tags[last].start if last < len(tags) else len(page)
+                else:
+                    i, at = last + 1, tags[last].end
                 continue
-        elif not closing and name not in VOID and _is_aside(name, tag[3], articles > 0):
-            aside, depth = name, 1
-            yield name, " ", articles > 0
-            continue
-        if name in ARTICLE:
-            articles = max(0, articles + (-1 if closing else 1))
-            continue
-        if name not in INLINE:
-            block = "body" if closing else block if name in VOID else name
-        yield ("/" if closing else "") + name, "" if name in INLINE else " ", articles > 0
+        if name == marker:
+            articles = max(0, articles + (-1 if tag.closing else 1))
+            if not articles:
+                paragraphs = False
+                yield ARTICLE_END, " ", False
+        elif name not in ARTICLE:
+            if name not in INLINE:
+                block = "body" if tag.closing else block if name in VOID else name
+            yield ("/" if tag.closing else "") + name, "" if name in INLINE else " ", articles > 0
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -102,8 +149,8 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ARTICLE or name in ("html", "body") or "=" not in attributes:
         return False
-    named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    return not ASIDE_NAMES.isdisjoint(w.lower() for w in NAME_PART.findall(named))
+    named = [NAME_PART.findall(n.lower()) for found in NAMES.findall(attributes) for n in "".join(found).split()]
+    return any(words and words[0] not in ABOUT_OTHERS and not ASIDE_NAMES.isdisjoint(words) for words in named)
 
 
 def default_weight(kind: str) -> float:
@@ -117,14 +164,21 @@ def extract_text(page: str | None, weights: dict[str, float] | None = None) -> s
     """The article's text, white space as single spaces; empty if there is none.
 
     Each stretch of text scores its number of words times their weight.  Of
-    several best stretches the first counts, as far as it reaches.
+    several best stretches the first counts, as far as it reaches.  Inside an
+    article element nothing speaks against the article, and no stretch goes on
+    beyond its end, where other articles may follow.
     """
     weights = weights or {}
-    found = list(parts(page or ""))
+    found = parts(page or "")
     best, start, end, total, since = 0.0, 0, 0, 0.0, 0
-    for i, (kind, text, _) in enumerate(found):
+    for i, (kind, text, inside) in enumerate(found):
+        if kind == ARTICLE_END:
+            total, since = 0.0, i + 1
+            continue
         weight = weights.get(kind)
         weight = default_weight(kind) if weight is None else weight
+        if inside:
+            weight = max(weight, LEAST_INSIDE if kind[0] == ":" else 0.0)
         total += weight * len(text.split()) if kind[0] == ":" else weight
         if total < 0:
             total, since = 0.0, i + 1
