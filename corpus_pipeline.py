@@ -17,8 +17,7 @@ from touchline.llm.tables import documents, settled, without_ids
 from touchline.session import run_folder
 from touchline.sources.tables import read_table
 
-# As the language model sees letters: all characters beyond the basic plane count.
-LETTER = r"[\p{L}\x{10000}-\x{10FFFF}]"
+LETTER = r"\p{L}"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ FEATURE_BITS = 12
 # Letter n-grams of 1, 2 and 3 are hashed by multiplying with odd 32-bit numbers.
 FACTORS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 CHARS_AT_ONCE = 1 << 20
-# For each code point of the basic plane, whether it is a letter; the rest count as letters.
-IS_LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)])
+# Whether each code point is a letter; there are none from this end on.
+LETTERS_END = 0x40000
+IS_LETTER = np.array([chr(i).isalpha() for i in range(LETTERS_END)])
 # Labelled texts to learn from, at most, per language: those with the lowest id hashes.
 TEXTS_PER_LANGUAGE = 500
 RANK_PARTS = 64
@@ -47,7 +48,7 @@ def ngram_profile(text: str | None) -> np.ndarray | None:
     counts, found = np.zeros(1 << FEATURE_BITS), False
     for at in range(0, len(codes), CHARS_AT_ONCE):
         part = codes[max(0, at - len(FACTORS) + 1):at + CHARS_AT_ONCE]
-        is_letter = IS_LETTER[np.minimum(part, 0xFFFF)] | (part > 0xFFFF)
+        is_letter = IS_LETTER[np.minimum(part, LETTERS_END - 1)]
         found = found or bool(is_letter.any())
         part = np.where(is_letter, part, np.uint32(32))
         part = part[np.concatenate(([True], (part[1:] != 32) | (part[:-1] != 32)))]
@@ -126,14 +127,20 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Every language counts alike, however many texts it has.
     weight = np.sqrt(1 / np.bincount(known)[known] * len(rows) / len(languages))[:, None]
     y, centre = codes[known].astype(float), x.mean(axis=0)
-    xw = (x - centre) * weight
-    dual = np.linalg.solve(xw @ xw.T + PENALTY * np.eye(len(rows)), y * weight)
-    weights = xw.T @ dual
+    weights = ridge((x - centre) * weight, y * weight)
     bias = -centre @ weights
     right = ((x @ weights + bias) * y > 0).mean(axis=0)
     return LanguageModel(languages, codes, weights, bias, right / right.sum() * min(len(right), 7))
 
 
+def ridge(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Penalised least squares, solved over rows or columns, whichever are fewer."""
+    rows, columns = x.shape
+    if rows > columns:
+        return np.linalg.solve(x.T @ x + PENALTY * np.eye(columns), x.T @ y)
+    return x.T @ np.linalg.solve(x @ x.T + PENALTY * np.eye(rows), y)
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred``, ``score`` (its share, 0 to 1) and ``ambiguous``.
 
