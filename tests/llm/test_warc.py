@@ -39,6 +39,20 @@ def test_round_trip(spark, archive):
     assert sorted((tuple(r[:-1]) + (r[-1] if r[-1] is None else bytes(r[-1]),) for r in rows), key=key) == sorted(expected, key=key)
 
 
+def test_damaged_payloads_are_noticed(spark, tmp_path):
+    """One letter of a made-up page changes on disk; its header still tells the old digest."""
+    warc.register(spark)
+    records = warc.archive_records(spark.createDataFrame([(1, "u", LONG, None, None), (2, "v", "clean", None, None)], PAGES))
+    records.coalesce(1).write.format("warc").mode("append").save(str(tmp_path))
+    for file in tmp_path.glob("*.warc"):
+        file.write_bytes(file.read_bytes().replace(b"xx\r\n", b"xy\r\n"))
+    archive = spark.read.format("warc").load(str(tmp_path))
+    told = {r.record_id: r.payload_digest for r in archive.collect()}
+    found = {r.record_id: r.payload_digest for r in warc.read_back(archive).collect()}
+    assert told["2"] == found["2"] and told["1"] != found["1"]
+    assert found["1"] == hashlib.sha256(LONG.replace("xx\r\n", "xy\r\n").encode()).hexdigest()
+
+
 def test_filters_reach_the_reader(spark, archive):
     df = spark.read.format("warc").load(archive)
     wanted = df.where((F.col("record_type") == "response") & F.col("target_uri").startswith("http://c"))

@@ -275,12 +275,20 @@ def archive_records(rows: DataFrame, id_col: str = "page_id", url_col: str = "ur
                     "payload_digest", "payload_bytes", F.when(revisits.isNull() | ~revisits, F.col("payload")).alias("payload")))
 
 
+def read_back(archive: DataFrame) -> DataFrame:
+    """Archived records with the size and digest of the payload bytes as they
+    were read, whatever their headers claim.  Revisits have no payload of their
+    own and keep what their headers tell of the one they repeat."""
+    return archive.select(
+        "record_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every web page to an archive and report each page's record as read back."""
     register(spark)
     folder = run_folder(spark, "archive")
     archive_records(read_table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(folder)
-    headers = "record_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
-    return (spark.read.format("warc").schema(headers).load(folder)
-            .select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                    F.col("refers_to").cast("long").alias("refers_to")))
+    return read_back(spark.read.format("warc").load(folder)).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
