@@ -11,6 +11,7 @@ from touchline.functions.dates import parse_day_first_date, season_label as seas
 from touchline.functions.outcomes import label_indicator, result_label, result_strength
 from touchline.functions.ratios import safe_ratio as ratio
 from touchline.functions.text import strip_outer_whitespace
+from touchline.operators.clubs import club_names
 from touchline.operators.form import side_perspective as perspective
 from touchline.operators.odds import PRICE_COLUMNS, clean_prices
 from touchline.operators.splits import distinct_seasons as seasons_of
@@ -112,6 +113,14 @@ def upcoming_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "BWH", "BWD", "BWA", "AvgH", "AvgD", "AvgA", "published_at")
 
 
+def team_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a team's name in results and fixtures with the one name
+    of its club, so that its form is not split."""
+    columns = ["Div", "HomeTeam", "AwayTeam"]
+    return club_names(current_matches(spark, tables_dir, columns).select(columns)
+                      .union(fixtures(spark, tables_dir, columns).select(columns)))
+
+
 QUARANTINE_REASONS = ("date", "home_team", "away_team", "result", "goals")
 
 
