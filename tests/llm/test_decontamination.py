@@ -41,6 +41,24 @@ def test_capitalised_words_beside_a_copy_are_not_part_of_its_names(spark, item,
     assert leaks(docs, items).count() == found
 
 
+@pytest.mark.parametrize("text, found", [
+    ("Who wrote Don Quixote?", {1}), ("Ask Anna Who Wrote don quixote today", {1}), ("WHO WROTE DON QUIXOTE", {1}),
+    ("Who wrote Don Giovanni? Not Quixote", set()), ("who wrote don", set()), (None, set()),
+    ("the Royal Society of London for Improving Natural Knowledge", set()),
+    ("By ROYAL SOCIETY LONDON IMPROVING NATURAL KNOWLEDGE now", {2}),
+    ("Royal Society London Improving Natural. Society London Improving Natural Knowledge", set()),
+    ("it was 1605 in spain", {3}), ("it was 1606 in spain", set()),
+])
+def test_items_shorter_than_a_window_are_found_word_by_word(spark, text, found):
+    """Made-up items: a short question, one long name, a number among few words, and a single word."""
+    items = spark.createDataFrame([(1, "Who wrote Don Quixote?"), (2, "Royal Society London Improving Natural Knowledge"),
+                                   (3, "was 1605 in"), (4, "wrote"), (1, "Who wrote Don Quixote?")], "item_id long, text string")
+    docs = spark.createDataFrame([(7, text), (7, text), (None, text)], "doc_id long, text string")
+    rows = leaks(docs, items).collect()
+    assert sorted(r.item_id for r in rows) == sorted(found)
+    assert all(r.doc_id == 7 and r.n_found == r.n_windows for r in rows)
+
+
 def test_odd_tables(spark, odd, nothing):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert leaks(odd, items).count() == leaks(nothing, items).count() == leaks(odd, items.where("false")).count() == 0

@@ -8,6 +8,9 @@ throughout: the same person cannot turn into two.  A name at either end of an
 item may have run together with a capitalised word beside the copy; that word
 is not part of the value.
 
+An item with too few template tokens for a window is looked for word by word, as
+other values would make another question of it.
+
 Capitals mark names only in text that has both cases.  So items are looked for
 as written and in lower case, which is how texts all in capitals are read.
 """
@@ -23,6 +26,8 @@ from touchline.sources.tables import read_table
 
 WINDOW_WORDS = 5
 LEAST_COVERED = 0.8
+# One or two words are no question; they turn up in any text.
+LEAST_WORDS = 3
 
 # A number with its separators, a run of capitalised words, or another word.
 CAPITALISED = r"\p{Lu}[\p{Lu}\p{M}'’-]*+\p{Ll}[\p{L}\p{M}'’-]*+"
@@ -58,13 +63,13 @@ def window_hashes(tokens: Column, words: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*[F.get(tokens, i + (k - 1)) for k in range(words)]))
 
 
-def exploded(rows: DataFrame, array: str, names: tuple[str, str, str]) -> DataFrame:
-    """(id, position, element) of an array's elements.
+def exploded(rows: DataFrame, array: str, names: tuple[str, str, str], *kept: str) -> DataFrame:
+    """(id, position, element) of an array's elements, and the ``kept`` columns.
 
     The outer form keeps Spark from testing the array's size in a filter below,
     which would build every array a second time.
     """
-    return (rows.select(names[0], F.posexplode_outer(array).alias(names[1], names[2]))
+    return (rows.select(names[0], *kept, F.posexplode_outer(array).alias(names[1], names[2]))
             .where(F.col(names[1]).isNotNull()))
 
 
@@ -94,10 +99,12 @@ def leaks(rows: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
     each repeated value consistently.  Where a window occurs several times in a
     document, the occurrence in line with most of the item's others counts.
 
-    Items with fewer tokens than a window, and missing or empty texts, have no
-    windows and match nothing.  Rows without an id cannot be named and are left
+    Items with fewer tokens than a window leak where all of their words stand in
+    a row.  Of these, items of less than ``LEAST_WORDS`` words match nothing, nor
+    do missing or empty texts.  Rows without an id cannot be named and are left
     out; rows sharing an id count as one document.  Other columns are ignored.
     """
+    verbatim = short_item_copies(rows, items, id_col, text_col, item_id_col, item_text_col, words)
     items = in_both_cases(items, item_id_col, item_text_col)
     item_windows = template_windows(items, item_id_col, item_text_col, words, ("_item", "_p", "_hash")).distinct()
     lengths = item_windows.groupBy("_item").agg(F.countDistinct("_p").alias("_n"))
@@ -118,13 +125,48 @@ def leaks(rows: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
 
     inconsistent = inconsistent_pairs(best.join(covered.select("_doc", "_item"), ["_doc", "_item"], "left_semi"),
                                       rows, items, id_col, text_col, item_id_col, item_text_col, words)
-    return (covered.join(inconsistent, ["_doc", "_item"], "left_anti")
-            .groupBy("_doc", F.col("_item.id").alias("_item"))
+    leaked = covered.join(inconsistent, ["_doc", "_item"], "left_anti").withColumn("_item", F.col("_item.id"))
+    if verbatim is not None:
+        leaked = leaked.unionByName(verbatim)
+    return (leaked.groupBy("_doc", "_item")
             .agg(F.max(F.struct(F.col("_found") / F.col("_n"), "_n", "_found")).alias("_best"))
             .select(F.col("_doc").alias(id_col), F.col("_item").alias(item_id_col),
                     F.col("_best._n").alias("n_windows"), F.col("_best._found").alias("n_found")))
 
 
+def short_item_copies(rows: DataFrame, items: DataFrame, id_col: str, text_col: str, item_id_col: str,
+                      item_text_col: str, words: int) -> DataFrame | None:
+    """Documents that hold all words of an item with fewer than ``words`` template
+    tokens in a row, in any case; None if there are no such items.
+
+    Long names count as one token but several words, so even these items are
+    found by windows, of at most ``words`` words and all on one diagonal.
+    """
+    plain = raw_tokens(F.lower(column(item_text_col)))
+    short = (items.where(column(item_id_col).isNotNull() & (F.size(raw_tokens(column(item_text_col))) < words))
+             .select(column(item_id_col).alias("_id"), plain.alias("_raw")).where(F.size("_raw") >= LEAST_WORDS)
+             .select(F.struct(F.col("_id").alias("id"), F.xxhash64("_raw").alias("text")).alias("_item"), "_raw",
+                     F.least(F.size("_raw"), F.lit(words)).alias("_size")).distinct())
+    sizes = sorted(r[0] for r in short.select("_size").distinct().collect())
+    if not sizes:
+        return None
+
+    def windows(texts: DataFrame, names: tuple[str, str, str]) -> DataFrame:
+        each = F.array(*[F.struct(F.lit(n).alias("size"), window_hashes(F.col("_raw"), n).alias("hashes")) for n in sizes])
+        return exploded(texts.select(names[0], F.explode_outer(each).alias("_w")).select(names[0], "_w.*"), "hashes",
+                        names, "size")
+
+    wanted = windows(short.withColumn("_of", F.struct("_item", "_size", F.size("_raw").alias("_words"))), ("_of", "_p", "_hash"))
+    wanted = broadcast_if_small(wanted.where(F.col("size") == F.col("_of._size")).select(
+        "_of._item", (F.col("_of._words") - F.col("_of._size") + 1).alias("_n"), "_p", "size", "_hash"))
+    texts = (rows.where(column(id_col).isNotNull())
+             .select(column(id_col).alias("_doc"), raw_tokens(F.lower(column(text_col))).alias("_raw")))
+    return (windows(texts, ("_doc", "_q", "_hash")).join(wanted, ["size", "_hash"])
+            .groupBy("_doc", "_item", "_n", (F.col("_q") - F.col("_p")).alias("_shift"))
+            .agg(F.countDistinct("_p").alias("_found")).where(F.col("_found") == F.col("_n"))
+            .select("_doc", F.col("_item.id").alias("_item"), "_n", "_found").distinct())
+
+
 def in_both_cases(items: DataFrame, item_id_col: str, item_text_col: str) -> DataFrame:
     """Every item as written and in lower case, told apart by its id's ``lowered``."""
     named = items.where(column(item_id_col).isNotNull())
