@@ -8,17 +8,26 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from touchline.models.boosting import BoostingSettings, grow_booster
+from touchline.models import boosting
+from touchline.models.boosting import BoostingSettings, fit_boosters
 from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities, fit_boosted_classifier,
                                        fit_calibrated_ensemble, predict)
 from touchline.models.evaluation import replay_seasons
 from touchline.models.prepare import assembled_arrays, one_hot_arrays
 from touchline.plans.modelling import season_returns, split_features
 
-# A small part size makes several boosters share the rows.
-QUICK = EnsembleSettings(boosting=BoostingSettings(max_iter=20, min_leaf_weight=4, rows_per_part=60))
+QUICK = EnsembleSettings(boosting=BoostingSettings(max_iter=20, max_depth=2, min_leaf_weight=4))
+
+
+def grown(spark, x, label, classes, settings, slices=2):
+    """The boosted trees of all rows."""
+    rows = [(Vectors.dense(row), int(k), 0) for row, k in zip(x, label)]
+    data = spark.createDataFrame(spark.sparkContext.parallelize(rows, slices), ["features", "label", "fold"])
+    model = fit_boosters(data, {-1: "p"}, "fold", classes, settings)[-1]
+    return boosting.unpacked(model.getOrDefault("booster"))
 
 
 @pytest.fixture(scope="module")
@@ -46,19 +55,19 @@ def test_holdout_is_the_latest_season(split):
     assert split.train.where(F.col("Season") == latest).count() == 0
 
 
-def test_boosting_learns_what_single_columns_do_not_tell():
+def test_boosting_learns_what_single_columns_do_not_tell(spark):
     """Made-up rows whose label is an exclusive or of two columns, or a flag."""
     draw = np.random.default_rng(1)
     x = np.hstack([draw.normal(size=(2000, 3)), draw.random((2000, 1)) < 0.1]).astype(float)
     label = np.where(x[:, 3] == 1, 2, (x[:, 0] > 0) ^ (x[:, 1] > 0)).astype(int)
-    booster = grow_booster(x[:1500], label[:1500], 3, BoostingSettings(max_iter=100, max_depth=3, min_leaf_weight=4))
+    booster = grown(spark, x[:1500], label[:1500], 3, BoostingSettings(max_iter=100, max_depth=3, min_leaf_weight=4))
     p = booster.probabilities(x[1500:])
     assert (p.argmax(axis=1) == label[1500:]).mean() > 0.95
     assert np.allclose(p.sum(axis=1), 1)
 
 
 @pytest.mark.parametrize("belongs", ["large", "small", "neither"])
-def test_splits_learn_where_missing_values_belong(belongs):
+def test_splits_learn_where_missing_values_belong(spark, belongs):
     """Made-up rows: the label tells large from small values; missing ones go with
     either, or have a label of their own."""
     draw = np.random.default_rng(4)
@@ -66,22 +75,60 @@ def test_splits_learn_where_missing_values_belong(belongs):
     label = (x[:, 0] > 0).astype(int)
     x[draw.random(3000) < 0.3, 0] = np.nan
     label[np.isnan(x[:, 0])] = {"small": 0, "large": 1, "neither": 2}[belongs]
-    settings = BoostingSettings(max_iter=60, min_leaf_weight=4)
-    p = grow_booster(x[:2000], label[:2000], 3, settings).probabilities(x[2000:])
+    settings = BoostingSettings(max_iter=60, max_depth=2, min_leaf_weight=4)
+    p = grown(spark, x[:2000], label[:2000], 3, settings).probabilities(x[2000:])
     assert (p.argmax(axis=1) == label[2000:]).mean() > 0.97
 
 
-def test_missing_values_that_training_never_showed_go_with_most_rows():
+def test_missing_values_that_training_never_showed_go_with_most_rows(spark):
     x = np.arange(1000.0)[:, None] % 100
-    booster = grow_booster(x, (x[:, 0] >= 80).astype(int), 2, BoostingSettings(max_iter=60, max_depth=1, min_leaf_weight=1))
+    booster = grown(spark, x, (x[:, 0] >= 80).astype(int), 2, BoostingSettings(max_iter=60, max_depth=1, min_leaf_weight=1))
     assert booster.probabilities(np.array([[np.nan]]))[0, 0] > 0.9
 
 
-def test_boosting_without_a_useful_column_gives_class_shares():
-    booster = grow_booster(np.ones((90, 2)), np.repeat([0, 1, 2], 30), 3, BoostingSettings(max_iter=5))
+def test_boosting_without_a_useful_column_gives_class_shares(spark):
+    booster = grown(spark, np.ones((90, 2)), np.repeat([0, 1, 2], 30), 3, BoostingSettings(max_iter=5))
     assert np.allclose(booster.probabilities(np.zeros((1, 2))), 1 / 3)
 
 
+def odd_columns(rows):
+    """Made-up columns with ties, flags and missing values, and labels of three classes."""
+    draw = np.random.default_rng(7)
+    x = np.stack([draw.integers(0, 20, rows) / 4, draw.normal(size=rows), draw.random(rows) < 0.3, np.zeros(rows)], axis=1)
+    x[draw.random((rows, 4)) < [0.2, 0.5, 0, 0]] = np.nan
+    return x, np.where(np.isnan(x[:, 1]), 2, x[:, 0] + draw.normal(size=rows) > 2).astype(int)
+
+
+def test_trees_do_not_depend_on_how_rows_are_spread(spark, monkeypatch):
+    x, label = odd_columns(700)
+    settings = BoostingSettings(max_iter=6, max_depth=2, min_leaf_weight=2)
+    one = grown(spark, x, label, 3, settings, slices=1)
+    monkeypatch.setattr(boosting, "LEAST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "ROUNDS_BETWEEN_WRITES", 2)
+    many = grown(spark, x[::-1], label[::-1], 3, settings, slices=5)
+    assert boosting.packed(one) == boosting.packed(many)
+
+
+def test_first_split_is_the_best_of_all(spark):
+    x, label = odd_columns(300)
+    settings = BoostingSettings(max_iter=1, max_depth=1, min_leaf_weight=3, max_bins=200)
+    booster = grown(spark, x, label, 3, settings)
+    p = (np.bincount(label, minlength=3) + 1) / (len(label) + 3)
+    for k in range(3):
+        slope, weight = p[k] - (label == k), np.full(len(x), p[k] * (1 - p[k]))
+
+        def gain(right):
+            sides = [(slope[side].sum(), weight[side].sum()) for side in (right, ~right)]
+            return sum(s * s / (w + 0.01) for s, w in sides) if min(w for _, w in sides) >= 3 else -np.inf
+
+        every = [gain((column > at) | (np.isnan(column) & missing)) for column in x.T
+                 for at in np.unique(column[~np.isnan(column)]) for missing in (False, True)]
+        column = x[:, booster.features[0, k, 0]]
+        right = boosting.goes_right(column, booster.thresholds[0, k, 0], booster.missing_right[0, k, 0])
+        assert gain(right) == pytest.approx(max(every), rel=1e-4)
+        assert booster.leaves[0, k, 1] == pytest.approx(-0.05 * slope[right].sum() / (weight[right].sum() + 0.01), rel=1e-4)
+
+
 def test_forecasts_beat_class_frequencies(spark, medium_tables):
     s = split_features(spark, medium_tables)
     model = fit_boosted_classifier(s.train, s.numeric)

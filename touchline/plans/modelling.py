@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOMES
+from touchline.models.boosting import BoostingSettings
 from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities, fit_boosted_classifier,
                                        fit_calibrated_ensemble, predict)
 from touchline.models.evaluation import cross_validate, replay_seasons
@@ -104,7 +105,7 @@ def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boosted_classifier(spark: SparkSession, tables_dir: str,
-                       settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
+                       settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """Uncalibrated boosted-tree probabilities of held-out matches."""
     s = split_features(spark, tables_dir)
     model = fit_boosted_classifier(s.train, s.numeric, settings)
