@@ -50,6 +50,15 @@ def test_feed_stream_equals_batch_dedupe(spark, odd_tables):
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
 
 
+def test_streams_read_tables_of_many_part_files(spark, odd_tables, tmp_path):
+    for name in (RESULTS, QUOTES):
+        read_table(spark, odd_tables, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.results_stream_ingest, jobs.feed_stream_job):
+        parts, whole = job(spark, str(tmp_path)), job(spark, odd_tables)
+        assert parts.count() == whole.count() > 0
+        assert parts.exceptAll(whole).count() == 0
+
+
 def test_results_ingest_keeps_one_row_per_match(spark, odd_tables):
     got = ingest.results_ingest(spark, odd_tables)
     raw = read_table(spark, odd_tables, RESULTS)
