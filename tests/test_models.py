@@ -109,6 +109,19 @@ def test_trees_do_not_depend_on_how_rows_are_spread(spark, monkeypatch):
     assert boosting.packed(one) == boosting.packed(many)
 
 
+def test_work_does_not_grow_with_the_number_of_flags(spark):
+    """Made-up rows of which each sets one of three million flags: as full arrays they
+    would take 10 GB."""
+    draw, width = np.random.default_rng(3), 3_000_000
+    value = draw.normal(size=400)
+    rows = [(Vectors.sparse(width, [0, 1 + 7_000 * i, width - 1], [v, 1.0, float(i % 4 == 0)]),
+             2 if i % 4 == 0 else int(v > 0), 0) for i, v in enumerate(value.tolist())]
+    data = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), ["features", "label", "fold"])
+    model = fit_boosters(data, {-1: "p"}, "fold", 3, BoostingSettings(max_iter=30, max_depth=2, min_leaf_weight=2))[-1]
+    scored = model.transform(data).select("label", "p").collect()
+    assert np.mean([r.p.toArray().argmax() == r.label for r in scored]) > 0.97
+
+
 def test_first_split_is_the_best_of_all(spark):
     x, label = odd_columns(300)
     settings = BoostingSettings(max_iter=1, max_depth=1, min_leaf_weight=3, max_bins=200)
