@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from touchline.models import boosting
-from touchline.models.boosting import BoostingSettings, fit_boosters
+from touchline.models.boosting import BoostingSettings, fit_boosters, fit_counts
 from touchline.models.ensemble import (EnsembleSettings, boosted_probabilities, fit_boosted_classifier,
                                        fit_calibrated_ensemble, predict)
 from touchline.models.evaluation import replay_seasons
@@ -122,6 +122,38 @@ def test_work_does_not_grow_with_the_number_of_flags(spark):
     assert np.mean([r.p.toArray().argmax() == r.label for r in scored]) > 0.97
 
 
+def test_expected_counts_do_not_need_a_place_for_every_flag(spark):
+    """Made-up counts, some of them huge, which one measured column tells, beside three
+    million flags: as full arrays they would take 10 GB."""
+    width = 3_000_000
+    rows = [(Vectors.sparse(width, [0, 1 + 7_000 * i], [float(i % 4), 1.0]), i % 4, 100_000 * (i % 2)) for i in range(400)]
+    data = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), ["features", "few", "many"])
+    model = fit_counts(data, ["few", "many"], "expected", BoostingSettings(learning_rate=0.3, max_iter=60, min_leaf_weight=1e-3))
+    for r in model.transform(data).collect():
+        assert r.expected.toArray() == pytest.approx([r.few, r.many], rel=0.01, abs=0.1)
+
+
+def test_bins_come_from_few_values_and_keep_their_ranks(monkeypatch):
+    """Made-up values in 50 parts, summed up one after the other."""
+    monkeypatch.setattr(boosting, "MOST_VALUES", 1_000)
+    every = np.random.default_rng(5).normal(size=(50, 2_000))
+    value, count = np.zeros(0), np.zeros(0)
+    for part in every:
+        value, count = boosting.distinct_values(np.append(value, part), np.append(count, np.ones(len(part))))
+    assert len(value) <= 1_000 and count.sum() == every.size
+    assert np.abs(np.searchsorted(np.sort(every, axis=None), value, side="right") - np.cumsum(count)).max() < every.size / 50
+
+
+def test_slopes_and_curvatures_are_summed_exactly(spark):
+    """Made-up whole numbers, once small enough for one integer and once too large."""
+    draw = np.random.default_rng(6)
+    for size in (2 ** 20, 2 ** 40):
+        slope, weight = draw.integers(-size, size, 1000).astype(float), draw.integers(0, size // 4, 1000).astype(float)
+        both, parts = boosting.joined(slope, weight)
+        found = parts(np.add.reduceat(both, [0, 300]))
+        assert [list(f) for f in found] == [[v[:300].sum(), v[300:].sum()] for v in (slope, weight)]
+
+
 def test_first_split_is_the_best_of_all(spark):
     x, label = odd_columns(300)
     settings = BoostingSettings(max_iter=1, max_depth=1, min_leaf_weight=3, max_bins=200)
