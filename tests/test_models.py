@@ -154,6 +154,27 @@ def test_slopes_and_curvatures_are_summed_exactly(spark):
         assert [list(f) for f in found] == [[v[:300].sum(), v[300:].sum()] for v in (slope, weight)]
 
 
+@pytest.mark.parametrize("at_once", [1, 700, 10 ** 6])
+def test_sums_of_left_nodes_are_the_rest_of_their_parents(monkeypatch, at_once):
+    """Made-up rows of two columns and a flag, summed up in pieces of any size."""
+    monkeypatch.setattr(boosting, "MEMBERS_AT_ONCE", at_once)
+    draw, rows, start = np.random.default_rng(8), 600, np.zeros((1, 2, 1))
+    bins = boosting.Bins(np.array([2]), np.array([0, 1]), np.tile([0.0, 1.0, 2.0, np.inf], (2, 1)))
+    cells, flagged = draw.integers(0, 5, (2, rows)).astype(np.uint8), np.flatnonzero(draw.random(rows) < 0.2)
+    flag, target = np.zeros(len(flagged), int), np.eye(2)[:, draw.integers(0, 2, rows)]
+    block = (cells, flag, flagged, boosting.row_groups(cells, flag, flagged, bins), target, np.zeros(rows), np.repeat(start, rows, axis=2))
+    growing = boosting.Round.empty(1, 2, 2)
+    growing.which[:] = [[[1, -1, -1], [16, -1, -1]]]
+    first, whole, right = (dict(boosting.level_sums([block], bins, boosting.class_terms, [-1], [], growing, *how))
+                           for how in ((0,), (1,), (1, True)))
+    for k in range(2):
+        slope = 0.5 - target[k]
+        assert first[0, k][0, 0].tolist() == [*[slope[column == b].sum() for column in cells for b in range(5)],
+                                              slope[flagged].sum(), slope.sum()]
+        assert (whole[0, k] == right[0, k] + boosting.as_left_nodes(first[0, k])).all()
+        assert (whole[0, k][1, :, -1] > 0).all()
+
+
 def test_first_split_is_the_best_of_all(spark):
     x, label = odd_columns(300)
     settings = BoostingSettings(max_iter=1, max_depth=1, min_leaf_weight=3, max_bins=200)
