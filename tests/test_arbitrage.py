@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from touchline.operators import feed
 from touchline.operators.arbitrage import arbitrage_windows
 
 
@@ -30,3 +31,13 @@ def test_windows_open_close_and_end_at_kickoff(spark):
     assert [(r.start_at, r.end_at) for r in got] == [(at(5), at(10)), (at(20), at(30))]
     assert [r.best_return for r in got] == pytest.approx([1 / (2 / 3.2 + 1 / 5) - 1, 1 / (2 / 3.2 + 1 / 4) - 1])
     assert arbitrage_windows(rows.limit(0), kickoffs).count() == 0
+
+
+def test_more_quotes_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed, "QUOTES_PER_TASK", 10)
+    quotes = spark.range(300).selectExpr("id % 60 AS match_id", "id AS quote_id", "id % 5 AS book_id", "'H' AS selection",
+                                         "2.0D AS price", "timestamp_seconds(id) AS quoted_at")
+    kickoffs = spark.range(60).selectExpr("id AS match_id", "timestamp_seconds(1000) AS kickoff")
+    before = feed.pre_kickoff(quotes, kickoffs)
+    assert before.count() == 300 and before.rdd.getNumPartitions() == 30
+    assert arbitrage_windows(quotes, kickoffs).rdd.getNumPartitions() == 30

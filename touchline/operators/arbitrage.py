@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOMES
+from touchline.operators.feed import with_kickoff
 
 LEAST_MARGIN = 1e-9
 QUOTE = ["match_id", "at", "kickoff", "selection", "book_id", "price"]
@@ -30,10 +31,10 @@ def arbitrage_windows(quotes: DataFrame, kickoffs: DataFrame) -> DataFrame:
     one, or one of 1 or less, withdraws it.  ``quotes`` are home, draw and away
     quotes, re-sends allowed.
     """
-    timed = quotes.join(kickoffs, "match_id").where("quoted_at < kickoff").select(
+    timed = with_kickoff(quotes, kickoffs).select(
         "match_id", "quote_id", F.unix_micros("quoted_at").alias("at"),
         F.unix_micros(F.col("kickoff").cast("timestamp")).alias("kickoff"), "selection", "book_id", "price")
-    ordered = timed.repartition("match_id").sortWithinPartitions("match_id", "at", "quote_id")
+    ordered = timed.sortWithinPartitions("match_id", "at", "quote_id")
     found = ordered.select(QUOTE).mapInPandas(_spans, "match_id long, start_at long, end_at long, best_return double")
     return found.select("match_id", F.timestamp_micros("start_at").alias("start_at"),
                         F.timestamp_micros("end_at").alias("end_at"), "best_return")

@@ -12,6 +12,8 @@ is broadcast after a bounded row count confirms it is small.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from touchline.functions.outcomes import OUTCOMES
 from touchline.functions.text import normalize_selection, strip_outer_whitespace
 
 ONE_X_TWO = "1X2"
+# About so many quotes are put in order by one task.
+QUOTES_PER_TASK = 500_000
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -53,10 +57,19 @@ def kickoff_times(clean_results: DataFrame, fixtures: DataFrame) -> DataFrame:
     return both.groupBy("match_id").agg(F.max_by("kickoff", "_source").alias("kickoff"))
 
 
+def with_kickoff(quotes: DataFrame, kickoffs: DataFrame) -> DataFrame:
+    """Quotes set strictly before their match's kick-off, with it.
+
+    A match's quotes lie in one partition.  More quotes mean more partitions, so
+    the memory of a task that sorts or groups them by match does not grow."""
+    tasks = max(quotes.sparkSession.sparkContext.defaultParallelism, math.ceil(quotes.count() / QUOTES_PER_TASK))
+    return (quotes.repartition(tasks, "match_id").join(kickoffs.repartition(tasks, "match_id"), "match_id")
+            .where(F.col("quoted_at") < F.col("kickoff")))
+
+
 def pre_kickoff(quotes: DataFrame, kickoffs: DataFrame) -> DataFrame:
     """Quotes set strictly before their match's kick-off."""
-    return (quotes.join(kickoffs, "match_id")
-            .where(F.col("quoted_at") < F.col("kickoff")).drop("kickoff"))
+    return with_kickoff(quotes, kickoffs).drop("kickoff")
 
 
 def _selection_pick(agg, x: str, order: Column) -> Column:
@@ -196,7 +209,7 @@ def consensus_prices(closing: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "utc_date", "match_odds_quotes", "normalized_quotes", "kickoff_times", "pre_kickoff",
+    "utc_date", "match_odds_quotes", "normalized_quotes", "kickoff_times", "with_kickoff", "pre_kickoff",
     "opening_prices", "closing_prices", "odds_movement", "price_updates",
     "update_probabilities", "margin_summary", "in_play_counts", "orphan_quotes",
     "daily_volume", "latency_percentiles", "distinct_matches_per_season", "consensus_prices",
