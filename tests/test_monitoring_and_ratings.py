@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import season_label
-from touchline.operators.ratings import team_ratings
+from touchline.operators.ratings import kept_by_opponent, team_ratings
 from touchline.operators.running import running_totals, with_next
 from touchline.plans import feed, form, modelling, monitoring, ratings
 from touchline.plans.common import current_matches, quotes
@@ -44,6 +44,17 @@ def test_ratings_of_no_matches(spark):
     assert team_ratings(spark.createDataFrame([], "Season string, HomeTeam string, AwayTeam string, FTHG int, FTAG int")).count() == 0
 
 
+def test_pairs_of_teams_stay_where_they_are(spark):
+    pairs = kept_by_opponent(spark.range(1000).selectExpr("id", "id % 90 AS other", "1.0D AS usual", "1.0D AS against"))
+    ratings = spark.range(90).select(F.col("id").alias("other"), F.rand(1).alias("_r"))
+    pairs.count()
+    joined = pairs.join(ratings.hint("merge"), "other")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    # The cached pairs were dealt out once; besides that only the ratings move.
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 and joined.count() == 1000
+    pairs.unpersist()
+
+
 def test_calibration_counts_three_cases_per_match(spark, small_tables):
     results = {r.match_id: r.FTR for r in current_matches(spark, small_tables, ["FTR"]).collect()}
     want = defaultdict(list)

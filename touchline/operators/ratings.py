@@ -7,6 +7,8 @@ so they are worked out in turns until they no longer move.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ from touchline.session import checkpoint_root
 PRIOR_GOALS = 10.0
 TOLERANCE = 2e-5
 MOST_TURNS = 200
+PAIRS_PER_TASK = 500_000
+
+
+def kept_by_opponent(pairs: DataFrame) -> DataFrame:
+    """``pairs`` of team numbers dealt out by ``other`` and cached, so that only the
+    ratings have to move when the pairs are joined to those of the opponents."""
+    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs.count() / PAIRS_PER_TASK))
+    return pairs.repartition(tasks, "other").persist()
 
 
 def team_ratings(matches: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -41,20 +51,26 @@ def team_ratings(matches: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         F.sum("usual").alias("usual"), F.sum("against").alias("against")).checkpoint()
     teams = pairs.groupBy("Season", "Team").agg(F.sum("n").alias("n_matches"), F.sum("scored").alias("scored"),
                                                 F.sum("conceded").alias("conceded"))
+    # Turns deal with teams by number, which takes less room than season and name.
+    teams = teams.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    number = teams.select("Season", "Team", "id")
+    pairs = kept_by_opponent(pairs.join(number, ["Season", "Team"]).join(
+        number.select("Season", F.col("Team").alias("Opponent"), F.col("id").alias("other")), ["Season", "Opponent"])
+        .select("id", "other", "usual", "against"))
     # Logarithms of the defence and of its last change, which tell where it is heading.
     rated = teams.select("*", F.lit(0.0).alias("attack"), F.lit(0.0).alias("_log"), F.lit(0.0).alias("_step"),
                          F.lit(0.0).alias("_a"), F.lit(0.0).alias("_d")).checkpoint()
 
     def expected(of: DataFrame, rating: str, weight: str) -> DataFrame:
         """Per team, the goals of average players against its opponents."""
-        opponents = of.select("Season", F.col("Team").alias("Opponent"), F.col(rating).alias("_r"))
-        return pairs.join(opponents, ["Season", "Opponent"]).groupBy("Season", "Team").agg(F.sum(F.col(weight) * F.col("_r")).alias("_x"))
+        opponents = of.select(F.col("id").alias("other"), F.col(rating).alias("_r"))
+        return pairs.join(opponents, "other").groupBy("id").agg(F.sum(F.col(weight) * F.col("_r")).alias("_x"))
 
     for turn in range(MOST_TURNS):
         now = rated.withColumn("defence", F.exp("_log"))
-        attack = now.drop("_a").join(expected(now, "defence", "usual"), ["Season", "Team"]).withColumn(
+        attack = now.drop("_a").join(expected(now, "defence", "usual"), "id").withColumn(
             "attack", (F.col("scored") + PRIOR_GOALS) / (F.col("_x") + PRIOR_GOALS)).withColumnRenamed("_x", "_a")
-        found = attack.drop("_d").join(expected(attack, "attack", "against"), ["Season", "Team"]).withColumn(
+        found = attack.drop("_d").join(expected(attack, "attack", "against"), "id").withColumn(
             "_new", F.log((F.col("conceded") + PRIOR_GOALS) / (F.col("_x") + PRIOR_GOALS))).withColumnRenamed("_x", "_d")
         step = F.col("_new") - F.col("_log")
         # Changes shrink by a steady rate after a while; every third turn goes all the way at once.
@@ -67,4 +83,5 @@ def team_ratings(matches: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         rate = (a or 0) / ((a or 0) + PRIOR_GOALS) * (d or 0) / ((d or 0) + PRIOR_GOALS)
         if (moved or 0) / (1 - rate) < tolerance:
             break
+    pairs.unpersist()
     return rated.select("Season", "Team", "n_matches", "attack", "defence")
